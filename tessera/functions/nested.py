@@ -1,8 +1,13 @@
 """Extractors for nested FHIR structures, written as Spark column expressions.
 
-An extractor returns an :class:`Extract`: the value column and an error column.
-The error is one of the codes below or NULL. A record keeps the first error in
-column order, so the order in which a mapping lists its extractors matters.
+An extractor returns an :class:`Extract`: one struct column ``pair`` with the
+value ``v`` and the error ``e``. The error is one of the codes below or NULL. A
+record keeps the first error in column order, so the order in which a mapping
+lists its extractors matters.
+
+Combinators that need both halves of an extract bind its pair once with
+:func:`~tessera.functions.values.let`, so nested extractions stay linear in
+plan size and are evaluated once per row.
 
 Lists are walked in order and stop at the first item that yields either a value
 or an error, which reproduces "first usable item" selection together with the
@@ -11,7 +16,6 @@ rule that a malformed item only matters if it is reached before a value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column
@@ -19,16 +23,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.values import (
     as_array,
-    blank_to_null,
     field,
-    first_of,
     is_absent,
     is_array,
     is_object,
     is_string,
-    plain_text,
+    let,
+    mapping_first,
     raw_string,
-    scalar_text,
     strip_text,
     text,
 )
@@ -52,19 +54,42 @@ ERROR_CODES = (
 # A literal reference: resource type, a slash and an id of 1-64 characters.
 REFERENCE_PATTERN = r"\A([A-Za-z][A-Za-z0-9]*)/([A-Za-z0-9.\-]{1,64})\z"
 
-_NULL_STR = F.lit(None).cast("string")
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
+
+
+def pair(value: Column, error: Column | None = None) -> Column:
+    return F.struct(value.cast("string").alias("v"), (error if error is not None else _null()).alias("e"))
 
 
-@dataclass(frozen=True)
 class Extract:
-    """A value column and the error column that goes with it."""
+    """A value and its error, held as one struct column ``pair`` (``v``, ``e``)."""
+
+    def __init__(self, value: Column, error: Column | None = None):
+        self.pair = pair(value, error)
+
+    @classmethod
+    def of(cls, pair_col: Column) -> "Extract":
+        out = cls.__new__(cls)
+        out.pair = pair_col
+        return out
+
+    @property
+    def value(self) -> Column:
+        return self.pair["v"]
+
+    @property
+    def error(self) -> Column:
+        return self.pair["e"]
 
-    value: Column
-    error: Column = _NULL_STR
+    def then(self, fn: Callable[[Column, Column], tuple[Column, Column]]) -> "Extract":
+        """A new extract from this one's value and error, evaluated once."""
+        return Extract.of(let(self.pair, lambda p: pair(*fn(p["v"], p["e"]))))
 
 
 def ok(value: Column) -> Extract:
-    return Extract(value, _NULL_STR)
+    return Extract(value)
 
 
 def fail(code: str) -> Column:
@@ -75,29 +100,23 @@ def fail(code: str) -> Column:
 # Walking lists
 # --------------------------------------------------------------------------
 
-@dataclass(frozen=True)
-class Step:
-    """Outcome of visiting one list item: stop here with value/error, or go on."""
-
-    value: Column
-    error: Column = _NULL_STR
-    stop: Column | None = None
-
-
-def walk(items: Column, visit: Callable[[Column], Step]) -> Extract:
+def walk(items: Column, visit: Callable[[Column], Extract],
+         stop: Callable[[Column, Column], Column] | None = None) -> Extract:
     """Visit ``items`` in order; the first item whose step stops decides.
 
-    By default a step stops when it yields a value or an error. Reaching the
-    end of the list gives NULL without error.
+    By default a step stops when it yields a value or an error; ``stop(item,
+    pair)`` overrides that. Reaching the end of the list gives NULL without
+    error.
     """
 
     def as_struct(item: Column) -> Column:
-        step = visit(item)
-        stop = step.stop if step.stop is not None else (step.value.isNotNull() | step.error.isNotNull())
-        return F.struct(stop.alias("stop"), step.value.cast("string").alias("v"), step.error.alias("e"))
+        def mark(p: Column) -> Column:
+            halt = stop(item, p) if stop is not None else (p["v"].isNotNull() | p["e"].isNotNull())
+            return F.struct(F.coalesce(halt, F.lit(False)).alias("stop"), p["v"].alias("v"), p["e"].alias("e"))
+        return let(visit(item).pair, mark)
 
     hit = F.get(F.filter(F.transform(items, as_struct), lambda s: s["stop"]), 0)
-    return Extract(hit["v"], hit["e"])
+    return Extract.of(let(hit, lambda h: pair(h["v"], h["e"])))
 
 
 def mapping_text(values: Column, key: str, where: Callable[[Column], Column] | None = None) -> Column:
@@ -106,10 +125,7 @@ def mapping_text(values: Column, key: str, where: Callable[[Column], Column] | N
     Anything that is not a list gives NULL; items that are not objects, or
     that fail ``where``, are skipped.
     """
-    items = as_array(values)
-    if where is None:
-        return first_of(items, lambda i: text(field(i, key)))
-    return first_of(items, lambda i: F.when(where(i), text(field(i, key))))
+    return mapping_first(values, lambda i: text(field(i, key)), where)
 
 
 # --------------------------------------------------------------------------
@@ -126,7 +142,7 @@ def concept(x: Column, key: str, strict: bool = True) -> Extract:
 
     With ``strict=False`` a non-object concept silently gives NULL.
     """
-    value = F.when(is_object(x), codings(x, key))
+    value = codings(x, key)
     if not strict:
         return ok(value)
     return Extract(value, F.when(~is_absent(x) & ~is_object(x), fail(BAD_SHAPE)))
@@ -140,63 +156,70 @@ def concept_list(x: Column, key: str, lone_object: bool) -> Extract:
     true and rejects otherwise; any other non-list rejects.
     """
 
-    def visit(item: Column) -> Step:
-        return Step(F.when(is_object(item), codings(item, key)),
-                    F.when(~is_object(item), fail(BAD_SHAPE)))
+    def visit(item: Column) -> Extract:
+        return Extract(codings(item, key), F.when(~is_object(item), fail(BAD_SHAPE)))
 
-    listed = walk(as_array(x), visit)
-    lone = F.lit(lone_object) & is_object(x)
-    error = (
-        F.when(is_absent(x) | lone, _NULL_STR)
-        .when(~is_array(x), fail(BAD_SHAPE))
-        .otherwise(listed.error)
-    )
-    value = F.when(lone, codings(x, key)).otherwise(listed.value)
-    return Extract(F.when(error.isNull(), value), error)
+    items = F.when(F.lit(lone_object) & is_object(x), F.array(x)).otherwise(as_array(x))
+    listed = walk(items, visit)
+    shape = F.when(~is_absent(x) & ~is_array(x) & ~(F.lit(lone_object) & is_object(x)), fail(BAD_SHAPE))
+    return listed.then(lambda v, e: (F.when(shape.isNull(), v), F.coalesce(shape, e)))
 
 
 # --------------------------------------------------------------------------
 # References
 # --------------------------------------------------------------------------
 
-def parse_reference(ref_value: Column, rtype: str, missing_when_blank: bool = True) -> Extract:
+def parse_reference(ref_value: Column, rtype: str) -> Extract:
     """Check the ``reference`` text of a reference object and return its id.
 
     Absent/null or blank text -> missing_reference; a non-string or text that is
     not ``Type/id`` -> malformed_reference; another type -> wrong_reference_type.
     """
-    raw = raw_string(ref_value)
-    trimmed = strip_text(raw)
-    error = (
-        F.when(is_absent(ref_value), fail(MISSING_REFERENCE))
-        .when(~is_string(ref_value), fail(MALFORMED_REFERENCE))
-        .when(trimmed == "", fail(MISSING_REFERENCE))
-        .when(~trimmed.rlike(REFERENCE_PATTERN), fail(MALFORMED_REFERENCE))
-        .when(F.regexp_extract(trimmed, REFERENCE_PATTERN, 1) != F.lit(rtype), fail(WRONG_REFERENCE_TYPE))
-    )
-    return Extract(F.when(error.isNull(), F.regexp_extract(trimmed, REFERENCE_PATTERN, 2)), error)
+
+    def check(r: Column) -> Column:
+        def on_text(t: Column) -> Column:
+            error = (
+                F.when(is_absent(r), fail(MISSING_REFERENCE))
+                .when(~is_string(r), fail(MALFORMED_REFERENCE))
+                .when(t == "", fail(MISSING_REFERENCE))
+                .when(~t.rlike(REFERENCE_PATTERN), fail(MALFORMED_REFERENCE))
+                .when(F.regexp_extract(t, REFERENCE_PATTERN, 1) != F.lit(rtype), fail(WRONG_REFERENCE_TYPE))
+            )
+            return pair(F.when(error.isNull(), F.regexp_extract(t, REFERENCE_PATTERN, 2)), error)
+        return let(strip_text(raw_string(r)), on_text)
+
+    return Extract.of(let(ref_value, check))
 
 
 def ref(x: Column, rtype: str) -> Extract:
     """A reference object: absent -> NULL, otherwise it must be valid."""
-    inner = parse_reference(field(x, "reference"), rtype)
-    error = (
-        F.when(is_absent(x), _NULL_STR)
-        .when(~is_object(x), fail(BAD_SHAPE))
-        .otherwise(inner.error)
-    )
-    return Extract(F.when(error.isNull() & ~is_absent(x), inner.value), error)
+
+    def check(v: Column) -> Column:
+        inner = parse_reference(field(v, "reference"), rtype)
+        return let(inner.pair, lambda p: pair(
+            F.when(~is_absent(v) & is_object(v), p["v"]),
+            F.when(is_absent(v), _null()).when(~is_object(v), fail(BAD_SHAPE)).otherwise(p["e"]),
+        ))
+
+    return Extract.of(let(x, check))
 
 
 def required_ref(x: Column, rtype: str) -> Extract:
     """A reference object that must be present and valid (child link columns)."""
-    inner = parse_reference(field(x, "reference"), rtype)
-    error = (
-        F.when(is_absent(x), fail(MISSING_REFERENCE))
-        .when(~is_object(x), fail(BAD_SHAPE))
-        .otherwise(inner.error)
-    )
-    return Extract(F.when(error.isNull(), inner.value), error)
+
+    def check(v: Column) -> Column:
+        inner = parse_reference(field(v, "reference"), rtype)
+        return let(inner.pair, lambda p: pair(
+            F.when(is_object(v), p["v"]),
+            F.when(is_absent(v), fail(MISSING_REFERENCE)).when(~is_object(v), fail(BAD_SHAPE)).otherwise(p["e"]),
+        ))
+
+    return Extract.of(let(x, check))
+
+
+def _usable_reference(item: Column) -> Column:
+    r = field(item, "reference")
+    return is_string(r) & (strip_text(raw_string(r)) != "")
 
 
 def first_ref(x: Column, rtype: str, lone_as_list: bool = False) -> Extract:
@@ -208,29 +231,30 @@ def first_ref(x: Column, rtype: str, lone_as_list: bool = False) -> Extract:
     ``lone_as_list``, like a one-item list. Any other non-list rejects.
     """
 
-    def visit(item: Column) -> Step:
-        r = field(item, "reference")
-        usable = is_string(r) & (strip_text(raw_string(r)) != "")
-        parsed = parse_reference(r, rtype)
-        return Step(
-            F.when(is_object(item) & usable, parsed.value),
-            F.when(~is_object(item), fail(BAD_SHAPE)).when(usable, parsed.error),
-            stop=~is_object(item) | F.coalesce(usable, F.lit(False)),
-        )
-
-    listed = walk(as_array(x), visit)
-    if lone_as_list:
-        lone = walk(F.array(x), visit)
-    else:
-        lone = parse_reference(field(x, "reference"), rtype)
-    error = (
-        F.when(is_absent(x), _NULL_STR)
-        .when(is_object(x), lone.error)
-        .when(~is_array(x), fail(BAD_SHAPE))
-        .otherwise(listed.error)
-    )
-    value = F.when(is_object(x), lone.value).otherwise(listed.value)
-    return Extract(F.when(error.isNull(), value), error)
+    def visit(item: Column) -> Extract:
+        parsed = parse_reference(field(item, "reference"), rtype)
+        usable = F.coalesce(_usable_reference(item), F.lit(False))
+        return parsed.then(lambda v, e: (
+            F.when(is_object(item) & usable, v),
+            F.when(~is_object(item), fail(BAD_SHAPE)).when(usable, e),
+        ))
+
+    def stop(item: Column, p: Column) -> Column:
+        return ~is_object(item) | F.coalesce(_usable_reference(item), F.lit(False))
+
+    def check(v: Column) -> Column:
+        listed = walk(as_array(v), visit, stop)
+        if lone_as_list:
+            lone = walk(F.array(v), visit, stop)
+        else:
+            lone = parse_reference(field(v, "reference"), rtype)
+        chosen = Extract.of(F.when(is_object(v), lone.pair).otherwise(listed.pair))
+        return chosen.then(lambda val, err: (
+            F.when(is_object(v) | is_array(v), val),
+            F.when(is_absent(v), _null()).when(~is_object(v) & ~is_array(v), fail(BAD_SHAPE)).otherwise(err),
+        )).pair
+
+    return Extract.of(let(x, check))
 
 
 # --------------------------------------------------------------------------
@@ -247,22 +271,6 @@ def strict_list(x: Column) -> Column:
     return F.when(~is_absent(x) & ~is_array(x), fail(BAD_SHAPE))
 
 
-def object_text(x: Column, key: str, strict: bool = False, numeric: bool = False) -> Extract:
-    """``x.<key>`` as text; ``x`` must be an object when ``strict``."""
-    inner = scalar_text(field(x, key)) if numeric else text(field(x, key))
-    value = F.when(is_object(x), inner)
-    return Extract(value, strict_object(x) if strict else _NULL_STR)
-
-
-def nested_object(x: Column, key: str) -> tuple[Column, Column]:
-    """``x.<key>`` when ``x`` is an object; the child must itself be an object.
-
-    Returns the child and its shape error (NULL child for a non-object ``x``).
-    """
-    child = F.when(is_object(x), field(x, key))
-    return child, strict_object(child)
-
-
 def identifier_pick(values: Column, fragment: str | None, fallback: bool) -> Column:
     """Identifier value chosen by system: the first non-blank ``value`` of the
     items whose system text, lower-cased, contains ``fragment``; optionally
@@ -274,17 +282,3 @@ def identifier_pick(values: Column, fragment: str | None, fallback: bool) -> Col
     if fallback:
         return F.coalesce(matched, mapping_text(values, "value"))
     return matched
-
-
-def first_error(*errors: Column) -> Column:
-    """The first non-NULL error of several, in order."""
-    return F.coalesce(*errors) if len(errors) > 1 else errors[0]
-
-
-__all__ = [
-    "Extract", "Step", "walk", "ok", "fail", "mapping_text", "codings", "concept",
-    "concept_list", "parse_reference", "ref", "required_ref", "first_ref", "strict_object",
-    "strict_list", "object_text", "nested_object", "identifier_pick", "first_error",
-    "text", "plain_text", "scalar_text", "field", "is_object", "is_array", "is_absent",
-    "as_array", "is_string", "blank_to_null", "ERROR_CODES",
-]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 # How deep lists nested inside lists are searched for a first usable value.
-LIST_DEPTH = 3
+LIST_DEPTH = 2
 
 # Significant digits that survive a decimal -> binary double -> shortest text
 # round trip unchanged.
@@ -91,6 +91,24 @@ def first_of(arr: Column, fn) -> Column:
     return F.get(F.filter(F.transform(arr, fn), lambda v: v.isNotNull()), 0)
 
 
+def mapping_first(values: Column, fn, where=None) -> Column:
+    """First non-NULL ``fn(item)`` over the object items of a list (NULL for a non-list)."""
+    items = as_array(values)
+    if where is None:
+        return first_of(items, fn)
+    return first_of(items, lambda i: F.when(where(i), fn(i)))
+
+
+def let(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and hand it to ``fn`` as a lambda variable.
+
+    Expressions that use a sub-result several times would otherwise copy its
+    whole tree into each use; binding it keeps plans linear in size and the
+    sub-result computed once per row.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 # --------------------------------------------------------------------------
 # Text
 # --------------------------------------------------------------------------
@@ -102,56 +120,76 @@ def plain_text(x: Column) -> Column:
 
 def text(x: Column, depth: int = LIST_DEPTH) -> Column:
     """First non-blank trimmed string in ``x`` itself or, for a list, its items."""
-    out = F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string")))
-    if depth > 0:
-        out = out.when(is_array(x), first_of(as_array(x), lambda i: text(i, depth - 1)))
-    return out
+
+    def body(v: Column) -> Column:
+        out = F.when(is_string(v), blank_to_null(F.try_variant_get(v, "$", "string")))
+        if depth > 0:
+            out = out.when(is_array(v), first_of(as_array(v), lambda i: text(i, depth - 1)))
+        return out
+
+    return let(x, body)
 
 
 # --------------------------------------------------------------------------
 # Numbers
 # --------------------------------------------------------------------------
 
-def python_float_text(num: Column) -> Column:
-    """Render numeric text the way Python's ``repr(float)`` does.
+_NUMBER = r"^([-+]?)([0-9]*)\.?([0-9]*)(?:[eE]([-+]?[0-9]+))?$"
 
-    ``num`` is a plain decimal (``"0.00001"``, ``"12"``) or Java double text
-    (``"1.0E16"``, ``"1.2345E-5"``). Digits are kept; only their layout changes:
-    positional notation for decimal exponents -4..15 with at least one
-    fractional digit, otherwise ``d.ddde+XX`` with a signed, two-digit exponent.
-    """
-    negative = num.startswith("-")
-    body = F.regexp_replace(num, r"^[-+]", "")
-    pattern = r"^([0-9]*)\.?([0-9]*)(?:[eE]([-+]?[0-9]+))?$"
-    int_part = F.regexp_extract(body, pattern, 1)
-    frac_part = F.regexp_extract(body, pattern, 2)
-    exp_text = F.regexp_extract(body, pattern, 3)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.cast("int"))
-    all_digits = F.concat(int_part, frac_part)
-    no_lead = F.regexp_replace(all_digits, r"^0+", "")
-    lead_zeros = F.length(all_digits) - F.length(no_lead)
-    digits = F.regexp_replace(no_lead, r"0+$", "")
-    n = F.length(digits)
-    point = F.length(int_part) + exponent - lead_zeros
-    sci_exp = point - 1
+
+def _layout(q: Column) -> Column:
+    """Lay out significant digits ``d`` with decimal point position ``pt``."""
+    d, pt = q["d"], q["pt"]
+    n = F.length(d)
+    sci_exp = pt - 1
     positional = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
-        .otherwise(F.concat(F.left(digits, point), F.lit("."), F.right(digits, n - point)))
+        F.when(pt <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -pt), d))
+        .when(pt >= n, F.concat(d, F.repeat(F.lit("0"), pt - n), F.lit(".0")))
+        .otherwise(F.concat(F.left(d, pt), F.lit("."), F.right(d, n - pt)))
     )
     scientific = F.concat(
-        F.left(digits, F.lit(1)),
-        F.when(n > 1, F.concat(F.lit("."), F.right(digits, n - 1))).otherwise(F.lit("")),
+        F.left(d, F.lit(1)),
+        F.when(n > 1, F.concat(F.lit("."), F.right(d, n - 1))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad(F.abs(sci_exp).cast("string"), 2, "0"),
     )
     laid = (
-        F.when(digits == "", F.lit("0.0"))
+        F.when(d == "", F.lit("0.0"))
         .when((sci_exp >= -4) & (sci_exp < 16), positional)
         .otherwise(scientific)
     )
-    return F.when(num.isNotNull(), F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), laid))
+    return F.concat(F.when(q["neg"], F.lit("-")).otherwise(F.lit("")), laid)
+
+
+def _digits(p: Column) -> Column:
+    """Significant digits and decimal point position of parsed number parts."""
+    all_digits = F.concat(p["ip"], p["fp"])
+    return let(all_digits, lambda a: let(F.regexp_replace(a, r"^0+", ""), lambda nl: F.struct(
+        p["neg"].alias("neg"),
+        F.regexp_replace(nl, r"0+$", "").alias("d"),
+        (F.length(p["ip"]) + p["ex"] - (F.length(a) - F.length(nl))).alias("pt"),
+    )))
+
+
+def python_float_text(num: Column) -> Column:
+    """Render numeric text the way Python's ``repr(float)`` does.
+
+    ``num`` is a plain decimal (``"0.00001"``, ``"12"``) or Java double text
+    (``"1.0E16"``, ``"1.2345E-5"``). Digits are kept; only their layout changes:
+    positional notation for decimal exponents -4..15 with at least one
+    fractional digit, otherwise ``d.ddde+XX`` with a signed, two-digit exponent.
+    """
+
+    def parts(n: Column) -> Column:
+        return F.struct(
+            (F.regexp_extract(n, _NUMBER, 1) == "-").alias("neg"),
+            F.regexp_extract(n, _NUMBER, 2).alias("ip"),
+            F.regexp_extract(n, _NUMBER, 3).alias("fp"),
+            F.coalesce(F.nullif(F.regexp_extract(n, _NUMBER, 4), F.lit("")).cast("int"), F.lit(0)).alias("ex"),
+        )
+
+    return F.when(num.isNotNull(), let(num, lambda n: let(parts(n), lambda p: let(_digits(p), _layout))))
 
 
 def _significant_digits(num: Column) -> Column:
@@ -167,25 +205,32 @@ def number_text(x: Column) -> Column:
     decimals of up to 15 significant digits are laid out from their own digits,
     longer ones from the double's shortest text.
     """
-    t = vtype(x)
-    as_text = F.try_variant_get(x, "$", "string")
-    is_int = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    is_decimal = t.startswith("DECIMAL")
-    is_double = t.isin("DOUBLE", "FLOAT")
-    via_double = F.try_variant_get(x, "$", "double").cast("string")
-    float_src = F.when(is_decimal & (_significant_digits(as_text) <= _EXACT_DIGITS), as_text).otherwise(via_double)
-    return (
-        F.when(is_int, as_text)
-        .when(is_decimal | is_double, python_float_text(float_src))
-    )
+
+    def typed(v: Column) -> Column:
+        return F.struct(vtype(v).alias("t"), F.try_variant_get(v, "$", "string").alias("s"),
+                        F.try_variant_get(v, "$", "double").cast("string").alias("dbl"))
+
+    def render(q: Column) -> Column:
+        t, s = q["t"], q["s"]
+        is_int = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+        is_decimal = t.startswith("DECIMAL")
+        is_double = t.isin("DOUBLE", "FLOAT")
+        float_src = F.when(is_decimal & (_significant_digits(s) <= _EXACT_DIGITS), s).otherwise(q["dbl"])
+        return F.when(is_int, s).when(is_decimal | is_double, python_float_text(float_src))
+
+    return let(x, lambda v: let(typed(v), render))
 
 
 def scalar_text(x: Column, depth: int = LIST_DEPTH) -> Column:
     """First usable scalar as text: trimmed strings and numbers; lists searched in order."""
-    out = (
-        F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string")))
-        .otherwise(number_text(x))
-    )
-    if depth > 0:
-        out = F.when(is_array(x), first_of(as_array(x), lambda i: scalar_text(i, depth - 1))).otherwise(out)
-    return out
+
+    def body(v: Column) -> Column:
+        out = (
+            F.when(is_string(v), blank_to_null(F.try_variant_get(v, "$", "string")))
+            .otherwise(number_text(v))
+        )
+        if depth > 0:
+            out = F.when(is_array(v), first_of(as_array(v), lambda i: scalar_text(i, depth - 1))).otherwise(out)
+        return out
+
+    return let(x, body)
