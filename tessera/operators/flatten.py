@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,18 +54,13 @@ def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     parsed = stripped.select("source_file", "line_number", "feed", "content",
                              value.alias("_resource"), parse_error.alias("_parse_error"))
     parsed = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
-    r = F.col("_resource")
     feed_col = F.col("feed")
 
     extracted = [F.col(c) for c in ("source_file", "line_number", "feed", "content", "_parse_error")]
     layouts = []
     for j, feed in enumerate(feeds):
-        mapping = MAPPINGS[feed.name](r)
-        idx, env_error = envelope(r, feed.resource_type)
-        parts = [pair(idx.value, env_error).alias("id")]
-        parts += [e.pair.alias(name) for name, e in mapping.columns]
-        parts += [F.struct(c.items.alias("v"), c.error.alias("e")).alias(c.table) for c in mapping.children]
-        extracted.append(F.when(feed_col == F.lit(feed.name), F.struct(*parts)).alias(f"_f{j}"))
+        mapping, parts = _extraction(feed)
+        extracted.append(F.when(feed_col == F.lit(feed.name), parts).alias(f"_f{j}"))
         layouts.append((feed, mapping))
     staged = parsed.select(F.inline(F.array(F.struct(*extracted))))
 
@@ -99,6 +95,24 @@ def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+# Extraction expressions per feed, built once per Spark context: building them
+# issues many JVM calls, and they only depend on the feed.
+_EXTRACTIONS: dict[tuple[int, str], tuple] = {}
+
+
+def _extraction(feed: Feed):
+    key = (id(SparkContext._active_spark_context), feed.name)
+    if key not in _EXTRACTIONS:
+        r = F.col("_resource")
+        mapping = MAPPINGS[feed.name](r)
+        idx, env_error = envelope(r, feed.resource_type)
+        parts = [pair(idx.value, env_error).alias("id")]
+        parts += [e.pair.alias(name) for name, e in mapping.columns]
+        parts += [F.struct(c.items.alias("v"), c.error.alias("e")).alias(c.table) for c in mapping.children]
+        _EXTRACTIONS[key] = (mapping, F.struct(*parts))
+    return _EXTRACTIONS[key]
+
+
 def _child_items(items: F.Column, child: Child) -> F.Column:
     if child.keep is not None:
         items = F.filter(items, child.keep)

@@ -29,6 +29,8 @@ from tessera.sources.lines import FEED_BY_NAME, FEED_BY_TABLE, FEEDS, LINE_TABLE
 
 LineReader = Callable[[str], DataFrame]
 
+_FOLDER_LOADS: dict[tuple[int, str], "Load"] = {}
+
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -49,11 +51,19 @@ class Load:
         self._flat_source = flat_source
         self._flat: dict[str, DataFrame] = {}
         self._flat_tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Load":
-        """A load over the Parquet line tables ``<folder>/<line table>.parquet``."""
-        return cls(spark, lambda t: read_line_tables(spark, folder, (t,)))
+        """A load over the Parquet line tables ``<folder>/<line table>.parquet``.
+
+        Loads over the same folder in one session share their flattened
+        plans, so a series of jobs analyses each feed's plan once.
+        """
+        key = (id(spark), folder)
+        if key not in _FOLDER_LOADS:
+            _FOLDER_LOADS[key] = cls(spark, lambda t: read_line_tables(spark, folder, (t,)))
+        return _FOLDER_LOADS[key]
 
     # -- flattening ---------------------------------------------------------
 
@@ -86,9 +96,11 @@ class Load:
 
     def table(self, table: str) -> DataFrame:
         """A table as published: repairable links to unknown parents are NULL."""
-        links = integrity.repair_links(table, self.staged)
-        staged = self.staged(table)
-        return integrity.nullify_orphans(staged, links) if links else staged
+        if table not in self._tables:
+            links = integrity.repair_links(table, self.staged)
+            staged = self.staged(table)
+            self._tables[table] = integrity.nullify_orphans(staged, links) if links else staged
+        return self._tables[table]
 
     # -- run reports --------------------------------------------------------
 

@@ -46,11 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or stage data write below it. It must be set on a
     cluster; tests set their own temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            root = None
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

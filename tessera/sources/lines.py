@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.values import strip_text
+from tessera.functions.values import WHITESPACE, strip_text
 
 # The eight Parquet tables of raw export lines and the feeds each one holds.
 LINE_TABLES: tuple[str, ...] = (
@@ -226,6 +226,16 @@ def parse_json(content: Column) -> tuple[Column, Column]:
     return F.when(error.isNull(), value), error
 
 
+# DuckDB statement of scan_lines over the line tables registered as views:
+# strip the same whitespace characters and drop blank lines.
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+SCAN_LINES_SQL = " UNION ALL ".join(
+    f"SELECT source_file, line_number, trim(content, {_WS_SQL}) AS content FROM {t} "
+    f"WHERE trim(content, {_WS_SQL}) <> ''"
+    for t in LINE_TABLES
+)
+
+
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """One row per stripped line with the JSON error code, NULL for an object."""
     _, error = parse_json(F.col("content"))
