@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 # How deep lists nested inside lists are searched for a first usable value.
-LIST_DEPTH = 2
+LIST_DEPTH = 1
 
 # Significant digits that survive a decimal -> binary double -> shortest text
 # round trip unchanged.
@@ -119,15 +119,14 @@ def plain_text(x: Column) -> Column:
 
 
 def text(x: Column, depth: int = LIST_DEPTH) -> Column:
-    """First non-blank trimmed string in ``x`` itself or, for a list, its items."""
+    """First non-blank trimmed string in ``x`` itself or, for a list, its items.
 
-    def body(v: Column) -> Column:
-        out = F.when(is_string(v), blank_to_null(F.try_variant_get(v, "$", "string")))
-        if depth > 0:
-            out = out.when(is_array(v), first_of(as_array(v), lambda i: text(i, depth - 1)))
-        return out
-
-    return let(x, body)
+    ``x`` is expected to be a field path or a lambda variable, cheap to repeat.
+    """
+    out = F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string")))
+    if depth > 0:
+        out = out.when(is_array(x), first_of(as_array(x), lambda i: text(i, depth - 1)))
+    return out
 
 
 # --------------------------------------------------------------------------
@@ -218,19 +217,16 @@ def number_text(x: Column) -> Column:
         float_src = F.when(is_decimal & (_significant_digits(s) <= _EXACT_DIGITS), s).otherwise(q["dbl"])
         return F.when(is_int, s).when(is_decimal | is_double, python_float_text(float_src))
 
-    return let(x, lambda v: let(typed(v), render))
+    return let(typed(x), render)
 
 
 def scalar_text(x: Column, depth: int = LIST_DEPTH) -> Column:
     """First usable scalar as text: trimmed strings and numbers; lists searched in order."""
 
-    def body(v: Column) -> Column:
-        out = (
-            F.when(is_string(v), blank_to_null(F.try_variant_get(v, "$", "string")))
-            .otherwise(number_text(v))
-        )
-        if depth > 0:
-            out = F.when(is_array(v), first_of(as_array(v), lambda i: scalar_text(i, depth - 1))).otherwise(out)
-        return out
-
-    return let(x, body)
+    out = (
+        F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string")))
+        .otherwise(number_text(x))
+    )
+    if depth > 0:
+        out = F.when(is_array(x), first_of(as_array(x), lambda i: scalar_text(i, depth - 1))).otherwise(out)
+    return out
