@@ -35,6 +35,23 @@ CHILD_LINKS: dict[str, tuple[str, str]] = {
 _FLAT_KEYS = ("source_file", "line_number", "feed", "content", "error")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when the input has fewer splits.
+
+    Validation costs far more per line than reading it, so a small or
+    unsplittable input (one gzip file, one Parquet row group) would otherwise
+    run on a single core. Inputs that already have enough splits are left
+    alone: no shuffle is added at scale. Reading the partition count plans the
+    scan without running a job.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Flatten raw lines of ``feeds`` (other files are ignored).
 
@@ -48,6 +65,7 @@ def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     any extraction.
     """
     names = [f.name for f in feeds]
+    lines = spread(lines)
     stripped = strip_lines(lines).withColumn("feed", feed_of(F.col("source_file")))
     stripped = stripped.filter(F.col("feed").isin(names))
     value, parse_error = parse_json(F.col("content"))

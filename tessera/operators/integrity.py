@@ -89,34 +89,57 @@ def links_with_policy(policy: str) -> list[tuple[str, str, str]]:
     ]
 
 
+def stacked_links(tables: TableGetter, policy: str) -> list[tuple[str, DataFrame]]:
+    """Per parent table, one stream ``table_name, column_name, value`` of the
+    non-NULL values of every link of ``policy`` that points at it.
+
+    Stacking the links lets each parent's key set be joined once, instead of
+    once per link column.
+    """
+    by_parent: dict[str, list[tuple[str, str]]] = {}
+    for t, c, p in links_with_policy(policy):
+        by_parent.setdefault(p, []).append((t, c))
+    out = []
+    for parent, links in by_parent.items():
+        frames = [
+            tables(t).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value"))
+            .filter(F.col("value").isNotNull())
+            for t, c in links
+        ]
+        stacked = frames[0]
+        for f in frames[1:]:
+            stacked = stacked.unionByName(f)
+        out.append((parent, stacked))
+    return out
+
+
+def _dangling_report(tables: TableGetter, policy: str, spark) -> DataFrame:
+    frames = []
+    for parent, stacked in stacked_links(tables, policy):
+        counts = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+        missing = counts.join(parent_keys(tables(parent)), counts["value"] == F.col("_key"), "left_anti")
+        frames.append(missing.select("table_name", "column_name", F.col("value").alias("missing_id"), "rows"))
+    return _union(frames, _LINK_COLUMNS, spark)
+
+
 def existing_references_report(staged: TableGetter, spark) -> DataFrame:
     """``table_name, column_name, id`` for every repairable link, before repair."""
-    frames = [
-        existing_references(staged(t), c, staged(p))
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "id")
-        for t, c, p in links_with_policy("repair")
-    ]
+    frames = []
+    for parent, stacked in stacked_links(staged, "repair"):
+        refs = stacked.distinct()
+        found = refs.join(parent_keys(staged(parent)), refs["value"] == F.col("_key"), "left_semi")
+        frames.append(found.select("table_name", "column_name", F.col("value").alias("id")))
     return _union(frames, "table_name string, column_name string, id string", spark)
 
 
 def orphan_report(staged: TableGetter, spark) -> DataFrame:
     """Links that repair sets to NULL: per table, column and missing id, the rows."""
-    frames = [
-        dangling_references(staged(t), c, staged(p))
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "missing_id", "rows")
-        for t, c, p in links_with_policy("repair")
-    ]
-    return _union(frames, _LINK_COLUMNS, spark)
+    return _dangling_report(staged, "repair", spark)
 
 
 def foreign_key_violations(tables: TableGetter, spark) -> DataFrame:
     """Dangling non-NULL values of the strict links, with the rows carrying each."""
-    frames = [
-        dangling_references(tables(t), c, tables(p))
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "missing_id", "rows")
-        for t, c, p in links_with_policy("strict")
-    ]
-    return _union(frames, _LINK_COLUMNS, spark)
+    return _dangling_report(tables, "strict", spark)
 
 
 def duplicate_ids(tables: TableGetter, spark) -> DataFrame:

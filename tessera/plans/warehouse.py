@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tessera.operators import integrity
 from tessera.operators.flatten import CHILD_LINKS, accepted_rows, child_rows, flatten_feeds, rejected_lines
 from tessera.plans.schema import TABLE_BY_NAME, TABLE_NAMES
+from tessera.session import scratch_folder
 from tessera.sources.lines import FEED_BY_NAME, FEED_BY_TABLE, FEEDS, LINE_TABLES, Feed, is_feed_file, read_line_tables
 
 LineReader = Callable[[str], DataFrame]
@@ -45,10 +46,12 @@ class Load:
     """
 
     def __init__(self, spark: SparkSession, lines: LineReader,
-                 flat_source: Callable[[Feed], DataFrame] | None = None):
+                 flat_source: Callable[[Feed], DataFrame] | None = None,
+                 stage_root: str | None = None):
         self.spark = spark
         self._lines = lines
         self._flat_source = flat_source
+        self._stage_root = stage_root
         self._flat: dict[str, DataFrame] = {}
         self._flat_tables: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
@@ -62,7 +65,11 @@ class Load:
         """
         key = (id(spark), folder)
         if key not in _FOLDER_LOADS:
-            _FOLDER_LOADS[key] = cls(spark, lambda t: read_line_tables(spark, folder, (t,)))
+            try:
+                stage_root = scratch_folder(spark, "flat")
+            except RuntimeError:
+                stage_root = None
+            _FOLDER_LOADS[key] = cls(spark, lambda t: read_line_tables(spark, folder, (t,)), stage_root=stage_root)
         return _FOLDER_LOADS[key]
 
     # -- flattening ---------------------------------------------------------
@@ -76,14 +83,31 @@ class Load:
             else:
                 lines = self._lines(feed.line_table)
                 lines = lines.filter(is_feed_file(F.col("source_file"), feed))
-                self._flat[feed.name] = flatten_feeds(lines, [feed])
+                flat = flatten_feeds(lines, [feed])
+                if self._stage_root is not None:
+                    # Write the flattened feed once and read it back: this cuts
+                    # the lineage, so every job over it plans a Parquet scan
+                    # instead of the whole validation expression.
+                    path = f"{self._stage_root}/{feed.name}"
+                    flat.write.mode("overwrite").parquet(path)
+                    flat = self.spark.read.parquet(path)
+                self._flat[feed.name] = flat
         return self._flat[feed.name]
 
     def flat_table(self, line_table: str) -> DataFrame:
-        """Flattened lines of every feed a line table holds, in one pass."""
+        """Every line of a line table's feeds: ``source_file, line_number, feed,
+        content, error``, a flag per main table (the line became its row) and the
+        item count per child list.
+
+        Without staging, one pass flattens all the table's feeds together;
+        with staged feeds it is the union of their staged lines.
+        """
         if line_table not in self._flat_tables:
             feeds = [f for f in FEEDS if f.line_table == line_table]
-            self._flat_tables[line_table] = flatten_feeds(self._lines(line_table), feeds)
+            if self._stage_root is None and self._flat_source is None:
+                self._flat_tables[line_table] = _common_form(flatten_feeds(self._lines(line_table), feeds), feeds)
+            else:
+                self._flat_tables[line_table] = _union_all([_common_form(self.flat(f), feeds, f) for f in feeds])
         return self._flat_tables[line_table]
 
     # -- tables -------------------------------------------------------------
@@ -132,8 +156,8 @@ class Load:
             accepted = flat.filter(F.col("error").isNull())
             tables = [f.table for f in FEEDS if f.line_table == t]
             children = [c for c, (p, _) in CHILD_LINKS.items() if FEED_BY_NAME[p].line_table == t]
-            aggs = [F.count_if(F.col(n).isNotNull()).alias(n) for n in tables]
-            aggs += [F.sum(F.coalesce(F.size(F.col(c)), F.lit(0))).cast("bigint").alias(c) for c in children]
+            aggs = [F.count_if(F.col(n)).alias(n) for n in tables]
+            aggs += [F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in children]
             counted = accepted.agg(*aggs)
             frames.append(counted.select(F.explode(F.array(*[
                 F.struct(F.lit(n).alias("table_name"), F.col(n).cast("bigint").alias("rows"))
@@ -173,5 +197,24 @@ class Load:
         return integrity.column_limit_violations(self.table, self.spark)
 
 
+def _common_form(flat: DataFrame, feeds: list[Feed], only: Feed | None = None) -> DataFrame:
+    """Reduce flattened lines to the columns all feeds of a line table share.
+
+    ``only`` marks a frame that holds a single feed's lines (its own row and
+    child columns exist; the others are absent and become empty).
+    """
+    cols = [F.col(c) for c in ("source_file", "line_number", "feed", "content", "error")]
+    for feed in feeds:
+        present = F.col(feed.table).isNotNull() if only is None or only is feed else F.lit(False)
+        cols.append(present.alias(feed.table))
+    for child, (parent, _) in CHILD_LINKS.items():
+        owner = FEED_BY_NAME[parent]
+        if owner in feeds:
+            has = only is None or only is owner
+            cols.append((F.when(F.col(child).isNotNull(), F.size(F.col(child))) if has
+                         else F.lit(None).cast("int")).alias(child))
+    return flat.select(*cols)
+
+
 def declared_columns(table: str) -> list[str]:
     return list(TABLE_BY_NAME[table].column_names)

@@ -34,10 +34,17 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 def _flatten_batch(batch: DataFrame):
-    """Flatten a micro-batch, one line table's feeds at a time (small plans)."""
+    """Flatten a micro-batch, one line table's feeds at a time (small plans).
+
+    Only line tables whose feeds occur in the batch are flattened; finding them
+    collects at most one row per feed.
+    """
     with_feed = batch.withColumn("_feed", feed_of(F.col("source_file")))
+    present = {r["_feed"] for r in with_feed.select("_feed").distinct().collect()}
     for line_table in LINE_TABLES:
         feeds = [f for f in FEEDS if f.line_table == line_table]
+        if not present.intersection(f.name for f in feeds):
+            continue
         part = with_feed.filter(F.col("_feed").isin([f.name for f in feeds])).drop("_feed")
         yield line_table, flatten_feeds(part, feeds)
 
@@ -64,7 +71,8 @@ def stream_feed_counts(spark: SparkSession, source: str, output: str, checkpoint
                 F.count_if(F.col("error").isNotNull()).alias("skipped_records"),
             )
             counts = part if counts is None else counts.unionByName(part)
-        counts.write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
+        if counts is not None:
+            counts.write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
 
     stream = read_line_stream(spark, source, files_per_batch)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
@@ -101,13 +109,15 @@ def load_from_stream(spark: SparkSession, output: str) -> Load:
     """The tables over every committed batch; repair sees all parents so far."""
 
     def flat_of(line_table: str) -> DataFrame:
-        return spark.read.parquet(f"{output}/flat/{line_table}")
+        path = f"{output}/flat/{line_table}"
+        fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(fs_path):
+            return spark.read.parquet(path)
+        feeds = [f for f in FEEDS if f.line_table == line_table]
+        return flatten_feeds(spark.createDataFrame([], LINE_SCHEMA), feeds)
 
     def flat_source(feed: Feed) -> DataFrame:
         return flat_of(feed.line_table).filter(F.col("feed") == feed.name)
 
-    class _Streamed(Load):
-        def flat_table(self, line_table: str) -> DataFrame:
-            return flat_of(line_table)
-
-    return _Streamed(spark, lambda t: None, flat_source)
+    return Load(spark, lambda t: None, flat_source)
