@@ -17,6 +17,7 @@ from tessera.plans import analytics
 from tessera.plans.refresh import full_refresh as _full_refresh
 from tessera.plans.warehouse import Load
 from tessera.session import configure, scratch_folder
+from tessera.sources import database
 from tessera.sources import lines as line_source
 from tessera.streaming import exports
 
@@ -231,6 +232,19 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _full_refresh(spark, lambda t: line_source.read_line_tables(spark, folder, (t,)), target)
 
 
+def load_relational_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the tables into an embedded database below the checkpoint folder.
+
+    The embedded database lives in the driver's process, which suits local
+    runs; on a cluster pass a server URL to
+    :func:`tessera.sources.database.load_relational_database`.
+    """
+    load = _load(spark, folder)
+    url = f"jdbc:derby:{scratch_folder(spark, 'database')}/db;create=true"
+    return database.load_relational_database(
+        spark, load.table, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
 # -- streams ----------------------------------------------------------------------
 
 def _line_table_glob(folder: str) -> str:
