@@ -31,7 +31,6 @@ from tessera.functions.nested import (
     identifier_pick,
     mapping_text,
     ok,
-    pair,
     ref,
     required_ref,
     strict_list,

@@ -32,21 +32,41 @@ def parent_keys(parent: DataFrame, column: str = "id") -> DataFrame:
     return parent.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
 
 
-def nullify_orphans(child: DataFrame, links: Mapping[str, DataFrame]) -> DataFrame:
+# Most dangling ids a repair broadcasts; a larger set is joined by shuffling.
+BROADCAST_MISSING_IDS = 1_000_000
+
+
+def missing_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Distinct non-NULL values of ``child.column`` absent from ``parent``'s ids.
+
+    Only distinct values are shuffled (a partial aggregation collapses hot
+    values on each map task), never the child's rows.
+    """
+    values = child.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    return values.join(parent_keys(parent), "_key", "left_anti")
+
+
+def nullify_orphans(child: DataFrame, links: Mapping[str, DataFrame],
+                    broadcast_limit: int = BROADCAST_MISSING_IDS) -> DataFrame:
     """Set each link column to NULL where its value is not among the parent's ids.
 
     ``links`` maps a column to its parent table. Row count and every other
-    column are unchanged. Each column is checked on its own, by a left join to
-    the parent's distinct ids.
+    column are unchanged; each column is checked on its own. The dangling ids
+    of a column are found first; when there are at most ``broadcast_limit`` of
+    them they are broadcast and the child is streamed past them without a
+    shuffle (one key may carry a large share of the rows), otherwise the
+    child is joined to them by a shuffle.
     """
     columns = child.columns
     out = child
     for i, (column, parent) in enumerate(links.items()):
-        key, flag = f"_key{i}", f"_found{i}"
-        keys = parent_keys(parent).select(F.col("_key").alias(key), F.lit(True).alias(flag))
-        joined = out.join(keys, out[column] == keys[key], "left")
+        key, flag = f"_missing{i}", f"_dangling{i}"
+        missing = missing_keys(child, column, parent).select(F.col("_key").alias(key), F.lit(True).alias(flag))
+        if missing.limit(broadcast_limit + 1).count() <= broadcast_limit:
+            missing = F.broadcast(missing)
+        joined = out.join(missing, out[column] == missing[key], "left")
         out = joined.select(*[
-            F.when(F.col(flag), F.col(c)).alias(c) if c == column else F.col(c) for c in columns
+            F.when(F.col(flag).isNull(), F.col(c)).alias(c) if c == column else F.col(c) for c in columns
         ])
     return out.select(*columns)
 

@@ -20,12 +20,18 @@ from pyspark.sql import functions as F
 from tessera.plans.warehouse import Load
 
 
+def _tables(load: Load, *names: str) -> None:
+    """Prepare every table a query reads in one go."""
+    load.prepare_tables(list(names))
+
+
 def _count() -> F.Column:
     return F.count(F.lit(1))
 
 
 def encounters_by_class_gender(load: Load) -> DataFrame:
     """Hospital encounters and distinct patients per encounter class and gender."""
+    _tables(load, "encounter", "patient")
     enc = load.table("encounter").select("patient_id", "class_code")
     pat = load.table("patient").select(F.col("id").alias("patient_id"), "gender")
     joined = enc.join(pat, "patient_id")
@@ -37,6 +43,7 @@ def encounters_by_class_gender(load: Load) -> DataFrame:
 
 def patient_demographics(load: Load) -> DataFrame:
     """Patients per gender, race, ethnicity and birth sex."""
+    _tables(load, "patient")
     return load.table("patient").groupBy("gender", "race", "ethnicity", "birthsex").agg(
         _count().alias("patients"),
         F.count_distinct("id").alias("distinct_ids"),
@@ -61,6 +68,7 @@ def patient_activity_counts(load: Load) -> DataFrame:
     aggregation, which combines partially per map task, then pivoted; one join
     attaches the counts to the patient ids.
     """
+    _tables(load, "patient", *[t for t, _ in _ACTIVITY])
     stacked = None
     for table, name in _ACTIVITY:
         part = load.table(table).select(F.col("patient_id"), F.lit(name).alias("kind")).filter(
@@ -77,6 +85,7 @@ def patient_activity_counts(load: Load) -> DataFrame:
 
 def encounter_locations_named(load: Load) -> DataFrame:
     """Each hospital encounter's location stays with the location's name."""
+    _tables(load, "encounter_location", "location")
     stays = load.table("encounter_location")
     locations = load.table("location").select(F.col("id").alias("location_id"), F.col("name").alias("location_name"))
     return stays.join(locations, "location_id", "left").select(
@@ -85,6 +94,7 @@ def encounter_locations_named(load: Load) -> DataFrame:
 
 def icu_stay_locations(load: Load) -> DataFrame:
     """Each ICU stay's location segments with patient and location name."""
+    _tables(load, "encounter_icu", "encounter_icu_location", "location")
     segments = load.table("encounter_icu_location")
     stays = load.table("encounter_icu").select(F.col("id").alias("encounter_icu_id"), "patient_id")
     locations = load.table("location").select(F.col("id").alias("location_id"), F.col("name").alias("location_name"))
@@ -97,6 +107,7 @@ def icu_stay_locations(load: Load) -> DataFrame:
 
 def ed_stays_with_admission(load: Load) -> DataFrame:
     """Each ED stay with the hospital encounter it belongs to."""
+    _tables(load, "encounter", "encounter_ed")
     ed = load.table("encounter_ed").select(
         F.col("id").alias("ed_id"), "encounter_id",
         F.col("start_date").alias("ed_start_date"),
@@ -113,6 +124,7 @@ def ed_stays_with_admission(load: Load) -> DataFrame:
 
 def medication_mix_contents(load: Load) -> DataFrame:
     """Each mix's ingredient medications, how often each is listed, and its name."""
+    _tables(load, "medication", "medication_mix_ingredient")
     pairs = load.table("medication_mix_ingredient").groupBy("medication_mix_id", "medication_id").agg(
         _count().alias("occurrences"))
     names = load.table("medication").groupBy(F.col("id").alias("medication_id")).agg(
@@ -123,6 +135,7 @@ def medication_mix_contents(load: Load) -> DataFrame:
 
 def medication_order_fulfillment(load: Load) -> DataFrame:
     """Per medication order, the dispenses and administrations pointing back to it."""
+    _tables(load, "medication_administration", "medication_dispense", "medication_request")
     dispenses = load.table("medication_dispense").groupBy(F.col("medication_request_id").alias("request_id")).agg(
         _count().alias("dispenses"))
     administrations = load.table("medication_administration").groupBy(
@@ -139,6 +152,7 @@ def medication_order_fulfillment(load: Load) -> DataFrame:
 
 def lab_results_by_specimen_type(load: Load) -> DataFrame:
     """Lab results and patients per specimen type and lab test code."""
+    _tables(load, "observation_labevents", "specimen")
     labs = load.table("observation_labevents").select("specimen_id", "observation_code", "patient_id")
     specimens = load.table("specimen").select(F.col("id").alias("specimen_id"), "specimen_type_code")
     return labs.join(specimens, "specimen_id").groupBy("specimen_type_code", "observation_code").agg(
@@ -149,6 +163,7 @@ def lab_results_by_specimen_type(load: Load) -> DataFrame:
 
 def micro_susceptibility_chain(load: Load) -> DataFrame:
     """Each susceptibility result traced to its organism, test and specimen."""
+    _tables(load, "observation_micro_org", "observation_micro_susc", "observation_micro_test")
     susc = load.table("observation_micro_susc").select(
         F.col("id").alias("susc_id"), "antibiotic_code", "interpretation_code",
         F.col("derived_from_observation_micro_org_id").alias("_org"))
@@ -167,6 +182,7 @@ def micro_susceptibility_chain(load: Load) -> DataFrame:
 
 def vital_signs_with_components(load: Load) -> DataFrame:
     """ED vital-sign components with their parent observation's patient and time."""
+    _tables(load, "observation_vital_signs_ed", "observation_vital_signs_ed_component")
     comps = load.table("observation_vital_signs_ed_component")
     parents = load.table("observation_vital_signs_ed").select(
         F.col("id").alias("observation_vital_signs_ed_id"), "patient_id", "effective_at")
@@ -177,6 +193,7 @@ def vital_signs_with_components(load: Load) -> DataFrame:
 
 def condition_code_counts(load: Load) -> DataFrame:
     """Diagnoses per condition code across hospital and ED conditions."""
+    _tables(load, "condition", "condition_ed")
     both = (
         load.table("condition").select("condition_code", "patient_id", F.lit(0).alias("_ed"))
         .unionByName(load.table("condition_ed").select("condition_code", "patient_id", F.lit(1).alias("_ed")))
@@ -195,6 +212,7 @@ NUMERIC_TEXT = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 
 def lab_value_summary(load: Load) -> DataFrame:
     """Counts and numeric statistics of lab values per test code and unit."""
+    _tables(load, "observation_labevents")
     labs = load.table("observation_labevents").select("observation_code", "value_unit", "value")
     number = F.when(F.col("value").rlike(NUMERIC_TEXT), F.col("value").try_cast("double"))
     number = F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
@@ -210,6 +228,7 @@ def lab_value_summary(load: Load) -> DataFrame:
 
 def chart_item_counts_per_patient(load: Load) -> DataFrame:
     """Charted ICU observations per patient and item code, and how many carry a value."""
+    _tables(load, "observation_chartevents")
     chart = load.table("observation_chartevents")
     return chart.groupBy("patient_id", "observation_code").agg(
         _count().alias("observations"),
@@ -219,6 +238,7 @@ def chart_item_counts_per_patient(load: Load) -> DataFrame:
 
 def icu_medication_exposure(load: Load) -> DataFrame:
     """Per ICU medication code: administrations, distinct patients and encounters."""
+    _tables(load, "medication_administration_icu")
     admin = load.table("medication_administration_icu")
     return admin.groupBy("medication_code").agg(
         _count().alias("administrations"),

@@ -17,6 +17,7 @@ flatten each line table once, for all of its feeds together.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,22 +79,53 @@ class Load:
         """Flattened lines of one feed."""
         feed = FEED_BY_NAME[feed] if isinstance(feed, str) else feed
         if feed.name not in self._flat:
-            if self._flat_source is not None:
-                self._flat[feed.name] = self._flat_source(feed)
-            else:
-                lines = self._lines(feed.line_table)
-                lines = lines.filter(is_feed_file(F.col("source_file"), feed))
-                flat = flatten_feeds(lines, [feed])
-                if self._stage_root is not None:
-                    # Write the flattened feed once and read it back: this cuts
-                    # the lineage, so every job over it plans a Parquet scan
-                    # instead of the whole validation expression.
-                    path = f"{self._stage_root}/{feed.name}"
-                    flat.write.mode("overwrite").parquet(path)
-                    flat = self.spark.read.parquet(path)
-                self._flat[feed.name] = flat
+            self._flat[feed.name] = self._build_flat(feed)
         return self._flat[feed.name]
 
+    def prepare(self, feeds: list[Feed]) -> None:
+        """Flatten (and stage) several feeds at once.
+
+        Each feed is an independent job; building and analysing its plan is
+        driver work, so running them from a thread pool overlaps the driver's
+        share and lets the executors work on several feeds together.
+        """
+        todo = list({f.name: f for f in feeds if f.name not in self._flat}.values())
+        if len(todo) < 2:
+            for f in todo:
+                self.flat(f)
+            return
+        workers = max(1, min(len(todo), self.spark.sparkContext.defaultParallelism, 8))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            built = list(pool.map(self._build_flat, todo))
+        for f, df in zip(todo, built):
+            self._flat.setdefault(f.name, df)
+
+    def prepare_tables(self, tables: list[str]) -> None:
+        """Prepare the feeds a set of tables and their repairs read."""
+        needed = set()
+        for t in tables:
+            needed.add(CHILD_LINKS[t][0] if t in CHILD_LINKS else FEED_BY_TABLE[t].name)
+            for c in TABLE_BY_NAME[t].columns:
+                if c.policy == "repair":
+                    parent = c.references
+                    needed.add(CHILD_LINKS[parent][0] if parent in CHILD_LINKS else FEED_BY_TABLE[parent].name)
+        self.prepare([FEED_BY_NAME[n] for n in sorted(needed)])
+
+    def _build_flat(self, feed: Feed) -> DataFrame:
+        if self._flat_source is not None:
+            return self._flat_source(feed)
+        lines = self._lines(feed.line_table)
+        lines = lines.filter(is_feed_file(F.col("source_file"), feed))
+        flat = flatten_feeds(lines, [feed])
+        if self._stage_root is not None:
+            # Write the flattened feed once and read it back: this cuts the
+            # lineage, so every job over it plans a Parquet scan instead of
+            # the whole validation expression.
+            path = f"{self._stage_root}/{feed.name}"
+            flat.write.mode("overwrite").parquet(path)
+            flat = self.spark.read.parquet(path)
+        return flat
+
     def flat_table(self, line_table: str) -> DataFrame:
         """Every line of a line table's feeds: ``source_file, line_number, feed,
         content, error``, a flag per main table (the line became its row) and the
@@ -104,6 +136,8 @@ class Load:
         """
         if line_table not in self._flat_tables:
             feeds = [f for f in FEEDS if f.line_table == line_table]
+            if self._stage_root is not None:
+                self.prepare(list(FEEDS))
             if self._stage_root is None and self._flat_source is None:
                 self._flat_tables[line_table] = _common_form(flatten_feeds(self._lines(line_table), feeds), feeds)
             else:
@@ -121,6 +155,7 @@ class Load:
     def table(self, table: str) -> DataFrame:
         """A table as published: repairable links to unknown parents are NULL."""
         if table not in self._tables:
+            self.prepare_tables([table])
             links = integrity.repair_links(table, self.staged)
             staged = self.staged(table)
             self._tables[table] = integrity.nullify_orphans(staged, links) if links else staged
@@ -182,18 +217,23 @@ class Load:
     # -- integrity ----------------------------------------------------------
 
     def existing_references(self) -> DataFrame:
+        self.prepare(list(FEEDS))
         return integrity.existing_references_report(self.staged, self.spark)
 
     def orphan_report(self) -> DataFrame:
+        self.prepare(list(FEEDS))
         return integrity.orphan_report(self.staged, self.spark)
 
     def foreign_key_violations(self) -> DataFrame:
+        self.prepare(list(FEEDS))
         return integrity.foreign_key_violations(self.table, self.spark)
 
     def duplicate_ids(self) -> DataFrame:
+        self.prepare(list(FEEDS))
         return integrity.duplicate_ids(self.staged, self.spark)
 
     def column_limit_violations(self) -> DataFrame:
+        self.prepare(list(FEEDS))
         return integrity.column_limit_violations(self.table, self.spark)
 
 
