@@ -18,8 +18,8 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tessera.functions import sql as F
+from tessera.functions.sql import E as Column
 
 from tessera.functions.values import (
     as_array,

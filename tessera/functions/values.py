@@ -16,8 +16,8 @@ Text follows the flattening rules of the warehouse:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tessera.functions import sql as F
+from tessera.functions.sql import E as Column
 
 # Characters that Python's str.strip() removes by default (str.isspace() is true):
 # the ASCII controls 0x09-0x0D and 0x1C-0x1F, space, NEL, no-break space, the

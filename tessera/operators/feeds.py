@@ -15,8 +15,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field as dc_field
 from typing import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tessera.functions import sql as F
+from tessera.functions.sql import E as Column
 
 from tessera.functions.nested import (
     BAD_EXTENSION,
@@ -68,7 +68,7 @@ class Child:
     table: str
     items: Column  # array of item structs, each with an ``_error`` field
     error: Column  # error of the container itself (wrong shape)
-    keep: Callable[[Column], Column] | None = None  # which item rows become child rows
+    keep_any: tuple[str, ...] = ()  # when set, only items with one of these fields non-NULL become rows
 
 
 @dataclass(frozen=True)
@@ -257,14 +257,14 @@ def _period(x: Column, key: str, strict: bool) -> Extract:
 # --------------------------------------------------------------------------
 
 def _child(table: str, items: Column, item: Callable[[Column], tuple[list[Column], Column]],
-           shape_error: Column, keep: Callable[[Column], Column] | None = None) -> Child:
+           shape_error: Column, keep_any: tuple[str, ...] = ()) -> Child:
     """Build a child list: ``item`` returns the child columns and the item's error."""
 
     def as_struct(i: Column) -> Column:
         cols, err = item(i)
         return F.struct(*cols, err.alias("_error"))
 
-    return Child(table, F.transform(items, as_struct), shape_error, keep)
+    return Child(table, F.transform(items, as_struct), shape_error, keep_any)
 
 
 def _stay_item(strict_period: bool) -> Callable[[Column], tuple[list[Column], Column]]:
@@ -656,7 +656,7 @@ def observation_vital_signs_ed(r: Column) -> Mapping:
 
     shape = F.when(~is_absent(components) & ~is_array(components) & ~is_object(components), fail(BAD_SHAPE))
     child = _child("observation_vital_signs_ed_component", object_or_list(components), item, shape,
-                   keep=lambda s: F.coalesce(*[s[n] for n in _COMPONENT_VALUES]).isNotNull())
+                   keep_any=_COMPONENT_VALUES)
     return Mapping(
         [
             ("patient_id", _pat(r)),

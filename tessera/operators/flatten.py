@@ -18,6 +18,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import sql
 from tessera.functions.nested import pair
 from tessera.operators.feeds import MAPPINGS, Child, envelope
 from tessera.plans.schema import TABLE_BY_NAME
@@ -121,19 +122,19 @@ _EXTRACTIONS: dict[tuple[int, str], tuple] = {}
 def _extraction(feed: Feed):
     key = (id(SparkContext._active_spark_context), feed.name)
     if key not in _EXTRACTIONS:
-        r = F.col("_resource")
+        r = sql.col("_resource")
         mapping = MAPPINGS[feed.name](r)
         idx, env_error = envelope(r, feed.resource_type)
         parts = [pair(idx.value, env_error).alias("id")]
         parts += [e.pair.alias(name) for name, e in mapping.columns]
-        parts += [F.struct(c.items.alias("v"), c.error.alias("e")).alias(c.table) for c in mapping.children]
-        _EXTRACTIONS[key] = (mapping, F.struct(*parts))
+        parts += [sql.struct(c.items.alias("v"), c.error.alias("e")).alias(c.table) for c in mapping.children]
+        _EXTRACTIONS[key] = (mapping, F.struct(*[sql.column(p) for p in parts]))
     return _EXTRACTIONS[key]
 
 
 def _child_items(items: F.Column, child: Child) -> F.Column:
-    if child.keep is not None:
-        items = F.filter(items, child.keep)
+    if child.keep_any:
+        items = F.filter(items, lambda s: F.coalesce(*[s[n] for n in child.keep_any]).isNotNull())
     fields = _child_fields(child.table)
     return F.transform(items, lambda s: F.struct(*[s[f].cast("string").alias(f) for f in fields]))
 

@@ -207,7 +207,7 @@ def condition_code_counts(load: Load) -> DataFrame:
 
 # A finite decimal number: optional sign, digits with an optional fraction, and
 # an optional exponent.
-NUMERIC_TEXT = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[-+]?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 
 def lab_value_summary(load: Load) -> DataFrame:

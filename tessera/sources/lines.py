@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.values import WHITESPACE, strip_text
+from tessera.functions.values import WHITESPACE
 
 # The eight Parquet tables of raw export lines and the feeds each one holds.
 LINE_TABLES: tuple[str, ...] = (
@@ -190,6 +190,11 @@ def scan_ndjson_gz(spark: SparkSession, path: str, skip_other_files: bool = Fals
 # Stripping and parsing
 # --------------------------------------------------------------------------
 
+def strip_text(col: Column) -> Column:
+    """Trim Unicode whitespace (as Python's ``str.strip``) from both ends."""
+    return F.btrim(col, F.lit(WHITESPACE))
+
+
 def strip_lines(lines: DataFrame) -> DataFrame:
     """Strip Unicode whitespace from each line and drop the blank ones.
 

@@ -3,13 +3,14 @@ import json
 
 from pyspark.sql import functions as F
 
+from tessera.functions import sql
 from tessera.functions.values import WHITESPACE, scalar_text, text
 from tessera.sources.lines import parse_json
 
 
 def _render(spark, fn, values):
     df = spark.createDataFrame([(json.dumps(v),) for v in values], "j string")
-    rows = df.select(fn(F.parse_json("j")).alias("t")).collect()
+    rows = df.select(sql.column(fn(sql.E("parse_json(j)"))).alias("t")).collect()
     return [r.t for r in rows]
 
 
@@ -22,7 +23,7 @@ def test_numbers_render_like_python(spark):
     df = spark.createDataFrame(
         [("0",), ("7.0",), ("2.50",), ("0.00001",), ("1e+16",), ("1e-05",), ("true",), ("88",),
          ("123.456",), ("1E2",), ("-3.5",), ('" 12 "',), ("0.0001",), ("12345678901234",)], "j string")
-    got = [r.t for r in df.select(scalar_text(F.parse_json("j")).alias("t")).collect()]
+    got = [r.t for r in df.select(sql.column(scalar_text(sql.E("parse_json(j)"))).alias("t")).collect()]
     expected = [str(json.loads(j)).strip() if not isinstance(json.loads(j), bool) else None
                 for j in ["0", "7.0", "2.50", "0.00001", "1e+16", "1e-05", "true", "88", "123.456", "1E2",
                           "-3.5", '" 12 "', "0.0001", "12345678901234"]]
