@@ -218,11 +218,11 @@ def column_limit_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_examples(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.column_examples(_load(spark, folder).table)
+    return profile.column_examples(_load(spark, folder).prepare_all().table)
 
 
 def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.data_dictionary(spark, _load(spark, folder).table)
+    return profile.data_dictionary(spark, _load(spark, folder).prepare_all().table)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +239,7 @@ def load_relational_database(spark: SparkSession, folder: str) -> DataFrame:
     runs; on a cluster pass a server URL to
     :func:`tessera.sources.database.load_relational_database`.
     """
-    load = _load(spark, folder)
+    load = _load(spark, folder).prepare_all()
     url = f"jdbc:derby:{scratch_folder(spark, 'database')}/db;create=true"
     return database.load_relational_database(
         spark, load.table, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})

@@ -47,7 +47,9 @@ def missing_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 
 
 def nullify_orphans(child: DataFrame, links: Mapping[str, DataFrame],
-                    broadcast_limit: int = BROADCAST_MISSING_IDS) -> DataFrame:
+                    broadcast_limit: int = BROADCAST_MISSING_IDS,
+                    missing_counts: Mapping[str, int] | None = None,
+                    missing_ids: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Set each link column to NULL where its value is not among the parent's ids.
 
     ``links`` maps a column to its parent table. Row count and every other
@@ -55,14 +57,22 @@ def nullify_orphans(child: DataFrame, links: Mapping[str, DataFrame],
     of a column are found first; when there are at most ``broadcast_limit`` of
     them they are broadcast and the child is streamed past them without a
     shuffle (one key may carry a large share of the rows), otherwise the
-    child is joined to them by a shuffle.
+    child is joined to them by a shuffle. ``missing_counts`` and
+    ``missing_ids`` (column ``_key``) may give a column's dangling ids and
+    their number when already known.
     """
     columns = child.columns
     out = child
     for i, (column, parent) in enumerate(links.items()):
         key, flag = f"_missing{i}", f"_dangling{i}"
-        missing = missing_keys(child, column, parent).select(F.col("_key").alias(key), F.lit(True).alias(flag))
-        if missing.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        known = missing_ids.get(column) if missing_ids is not None else None
+        source = known if known is not None else missing_keys(child, column, parent)
+        missing = source.select(F.col("_key").alias(key), F.lit(True).alias(flag))
+        if missing_counts is not None and column in missing_counts:
+            count = missing_counts[column]
+        else:
+            count = missing.limit(broadcast_limit + 1).count()
+        if count <= broadcast_limit:
             missing = F.broadcast(missing)
         joined = out.join(missing, out[column] == missing[key], "left")
         out = joined.select(*[
@@ -152,6 +162,16 @@ def existing_references_report(staged: TableGetter, spark) -> DataFrame:
     return _union(frames, "table_name string, column_name string, id string", spark)
 
 
+def dangling_ids(staged: TableGetter, spark) -> DataFrame:
+    """``table_name, column_name, value``: every distinct dangling id of every
+    repairable link, each parent's keys joined once."""
+    frames = []
+    for parent, stacked in stacked_links(staged, "repair"):
+        values = stacked.distinct()
+        frames.append(values.join(parent_keys(staged(parent)), values["value"] == F.col("_key"), "left_anti"))
+    return _union(frames, "table_name string, column_name string, value string", spark)
+
+
 def orphan_report(staged: TableGetter, spark) -> DataFrame:
     """Links that repair sets to NULL: per table, column and missing id, the rows."""
     return _dangling_report(staged, "repair", spark)

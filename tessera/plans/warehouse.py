@@ -56,6 +56,7 @@ class Load:
         self._flat: dict[str, DataFrame] = {}
         self._flat_tables: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
+        self._dangling: tuple[DataFrame, dict[tuple[str, str], int]] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Load":
@@ -158,9 +159,45 @@ class Load:
             self.prepare_tables([table])
             links = integrity.repair_links(table, self.staged)
             staged = self.staged(table)
-            self._tables[table] = integrity.nullify_orphans(staged, links) if links else staged
+            if links:
+                dangling = self._dangling_ids()
+                if dangling is None:
+                    staged = integrity.nullify_orphans(staged, links)
+                else:
+                    ids, counts = dangling
+                    staged = integrity.nullify_orphans(
+                        staged, links,
+                        missing_counts={c: counts.get((table, c), 0) for c in links},
+                        missing_ids={c: ids.filter((F.col("table_name") == table) & (F.col("column_name") == c))
+                                     .select(F.col("value").alias("_key")) for c in links},
+                    )
+            self._tables[table] = staged
         return self._tables[table]
 
+    def _dangling_ids(self):
+        """Dangling ids of every repairable link and their counts, found once.
+
+        Only available once every feed is prepared (before that a table's
+        repair finds its own). The ids are few; they are written below the
+        staging folder, so each table's repair broadcasts a slice of a small
+        Parquet table instead of recomputing it.
+        """
+        if self._dangling is None and len(self._flat) >= len(FEEDS):
+            ids = integrity.dangling_ids(self.staged, self.spark)
+            if self._stage_root is not None:
+                path = f"{self._stage_root}/_dangling_ids"
+                ids.write.mode("overwrite").parquet(path)
+                ids = self.spark.read.parquet(path)
+            counts = {(r.table_name, r.column_name): r.n for r in
+                      ids.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+            self._dangling = (ids, counts)
+        return self._dangling
+
+    def prepare_all(self) -> "Load":
+        """Prepare every feed (for jobs that read all tables)."""
+        self.prepare(list(FEEDS))
+        return self
+
     # -- run reports --------------------------------------------------------
 
     def rejects(self) -> DataFrame:
@@ -225,16 +262,20 @@ class Load:
         return integrity.orphan_report(self.staged, self.spark)
 
     def foreign_key_violations(self) -> DataFrame:
+        """Strict links are never repaired and repair never changes an id, so
+        the check reads the tables before repair."""
         self.prepare(list(FEEDS))
-        return integrity.foreign_key_violations(self.table, self.spark)
+        return integrity.foreign_key_violations(self.staged, self.spark)
 
     def duplicate_ids(self) -> DataFrame:
         self.prepare(list(FEEDS))
         return integrity.duplicate_ids(self.staged, self.spark)
 
     def column_limit_violations(self) -> DataFrame:
+        """Repair only sets nullable links of at most 64 characters to NULL, so
+        widths and required columns are checked on the tables before repair."""
         self.prepare(list(FEEDS))
-        return integrity.column_limit_violations(self.table, self.spark)
+        return integrity.column_limit_violations(self.staged, self.spark)
 
 
 def _common_form(flat: DataFrame, feeds: list[Feed], only: Feed | None = None) -> DataFrame:
