@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # One machine: a folder of its own is shared by every task. Set only
+        # because none is configured.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoint-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
