@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import profile
 from tessera.plans import analytics
@@ -185,6 +186,12 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).rejects().select("feed", "source_file", "line_number", "error")
 
 
+def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and error code, how many lines were set aside (triage of bad exports)."""
+    rejects = _load(spark, folder).rejects()
+    return rejects.groupBy("feed", "error").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).feed_summary()
 

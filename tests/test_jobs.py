@@ -74,3 +74,11 @@ def test_first_invalid_line_is_minimum(spark, folder):
         if r.feed not in expected or key[:2] < expected[r.feed][:2]:
             expected[r.feed] = key
     assert firsts == expected
+
+
+def test_reject_reasons_sum_to_skipped(spark, folder):
+    skipped = {r.feed: r.skipped_records for r in jobs.feed_summary(spark, folder).collect() if r.skipped_records}
+    reasons = Counter()
+    for r in jobs.reject_reasons(spark, folder).collect():
+        reasons[r.feed] += r.lines
+    assert dict(reasons) == skipped
