@@ -17,11 +17,13 @@ flatten each line table once, for all of its feeds together.
 from __future__ import annotations
 
 from collections.abc import Callable
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import integrity
 from tessera.operators.flatten import CHILD_LINKS, accepted_rows, child_rows, flatten_feeds, rejected_lines
@@ -57,6 +59,10 @@ class Load:
         self._flat_tables: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
         self._dangling: tuple[DataFrame, dict[tuple[str, str], int]] | None = None
+        self._staged_tables: set[str] = set()
+        self._staged_schemas: dict[str, T.StructType] = {}
+        self._table_locks: dict[str, threading.Lock] = {}
+        self._lock = threading.Lock()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Load":
@@ -86,20 +92,21 @@ class Load:
     def prepare(self, feeds: list[Feed]) -> None:
         """Flatten (and stage) several feeds at once.
 
-        Each feed is an independent job; building and analysing its plan is
-        driver work, so running them from a thread pool overlaps the driver's
-        share and lets the executors work on several feeds together.
+        With staging, each line table holding one of the feeds is flattened
+        in one pass for all its feeds, so every line is read once. The line
+        tables are independent jobs; building and analysing their plans is
+        driver work, so they run from a thread pool, which overlaps the
+        driver's share and lets the executors work on several together.
         """
         todo = list({f.name: f for f in feeds if f.name not in self._flat}.values())
-        if len(todo) < 2:
-            for f in todo:
-                self.flat(f)
-            return
-        workers = max(1, min(len(todo), self.spark.sparkContext.defaultParallelism, 8))
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            built = list(pool.map(self._build_flat, todo))
-        for f, df in zip(todo, built):
-            self._flat.setdefault(f.name, df)
+        if self._stage_root is not None and self._flat_source is None:
+            tables = sorted({f.line_table for f in todo} - self._staged_tables)
+            if len(tables) > 1:
+                workers = max(1, min(len(tables), self.spark.sparkContext.defaultParallelism, 8))
+                with ThreadPoolExecutor(max_workers=workers) as pool:
+                    list(pool.map(self._stage_line_table, tables))
+        for f in todo:
+            self.flat(f)
 
     def prepare_tables(self, tables: list[str]) -> None:
         """Prepare the feeds a set of tables and their repairs read."""
@@ -115,17 +122,30 @@ class Load:
     def _build_flat(self, feed: Feed) -> DataFrame:
         if self._flat_source is not None:
             return self._flat_source(feed)
+        if self._stage_root is not None:
+            path, schema = self._stage_line_table(feed.line_table)
+            return self.spark.read.schema(schema).parquet(path).filter(F.col("feed") == feed.name)
         lines = self._lines(feed.line_table)
         lines = lines.filter(is_feed_file(F.col("source_file"), feed))
-        flat = flatten_feeds(lines, [feed])
-        if self._stage_root is not None:
-            # Write the flattened feed once and read it back: this cuts the
-            # lineage, so every job over it plans a Parquet scan instead of
-            # the whole validation expression.
-            path = f"{self._stage_root}/{feed.name}"
-            flat.write.mode("overwrite").parquet(path)
-            flat = self.spark.read.parquet(path)
-        return flat
+        return flatten_feeds(lines, [feed])
+
+    def _stage_line_table(self, line_table: str) -> tuple[str, T.StructType]:
+        """Flatten all feeds of a line table in one pass and write them once,
+        partitioned by feed; reading back cuts the lineage, so every job over
+        them plans a Parquet scan with partition pruning instead of the whole
+        validation expression."""
+        path = f"{self._stage_root}/{line_table}"
+        with self._lock:
+            lock = self._table_locks.setdefault(line_table, threading.Lock())
+        with lock:
+            if line_table not in self._staged_tables:
+                feeds = [f for f in FEEDS if f.line_table == line_table]
+                flat = flatten_feeds(self._lines(line_table), feeds)
+                flat.write.mode("overwrite").partitionBy("feed").parquet(path)
+                # Kept so that a line table without lines reads back empty.
+                self._staged_schemas[line_table] = flat.schema
+                self._staged_tables.add(line_table)
+        return path, self._staged_schemas[line_table]
 
     def flat_table(self, line_table: str) -> DataFrame:
         """Every line of a line table's feeds: ``source_file, line_number, feed,
