@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (compression_quality, decontamination, line_chunks, pieces, sharding, simhash)
+from tessera.llm import (compression_quality, decontamination, identifiers, line_chunks, pieces, quality_rules, sharding,
+                         simhash)
 
 SHARDS = 8
 GOOD_FROM = 0.3  # the least score that counts as good
@@ -28,6 +29,36 @@ def _joined_digest(values: str) -> Column:
     return F.sha2(F.array_join(values, ",").cast("binary"), 256)
 
 
+def _spelled(spans: Column) -> Column:
+    """Spans as comma-joined ``kind:start:end``."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.getField("kind"), s.getField("start"), s.getField("end"))), ",")
+
+
+def _is_kind(kind: str):
+    return lambda span: span.getField("kind") == kind
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate personal identifiers in all documents."""
+    found = identifiers.find_identifiers(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("by_form", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in identifiers.FORMS]
+    return found.select("doc_id", *counts, F.sha2(_spelled(F.col("by_form")).cast("binary"), 256).alias("base_sha256"),
+                        _spelled(F.array_sort(F.concat("by_form", "learned"))).alias("spans"))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents and say which ones the quality rules keep."""
+    docs, text = _table(spark, folder, "documents"), F.coalesce("text", F.lit(""))
+    measures = (quality_rules.n_words, quality_rules.word_chars, quality_rules.n_symbols, quality_rules.n_dup_lines,
+                quality_rules.n_repeat_words)
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = quality_rules.too_short(words) | quality_rules.repetitive(words, repeated)
+    style = quality_rules.first_rejection(quality_rules.order_rules(docs, quality_rules.style_rules(text)))
+    measured = docs.select("doc_id", "text", *(m(text).alias(m.__name__) for m in measures))
+    return measured.select("doc_id", *(m.__name__ for m in measures), failed.alias("base_failed"),
+                           F.when(failed, False).otherwise(style.isNull()).alias("kept"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents by their fingerprints of four-word shingles."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, most_bits=4)
