@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (compression_quality, decontamination, identifiers, line_chunks, pieces, quality_rules, sharding,
-                         simhash)
+from tessera.llm import (compression_quality, decontamination, identifiers, line_chunks, pieces, quality_rules,
+                         relative_parse, run_length_index, sharding, simhash)
 
 SHARDS = 8
 GOOD_FROM = 0.3  # the least score that counts as good
@@ -59,16 +59,31 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
                            F.when(failed, False).otherwise(style.isNull()).alias("kept"))
 
 
+def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents without the 50-byte strings that an earlier one holds."""
+    return run_length_index.cut_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents without the 50-word sequences that an earlier one holds."""
+    return relative_parse.cut_repeated_words(_table(spark, folder, "documents")).drop("kept")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents by their fingerprints of four-word shingles."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, most_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode all documents with the piece model in the folder ``TOKENIZER_DIR`` names, and decode them again."""
+def piece_model() -> bytes:
+    """The piece model in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
-        return pieces.encode_texts(_table(spark, folder, "documents"), file.read())
+        return file.read()
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with the piece model, and check that decoding gives them back."""
+    return pieces.encode_texts(_table(spark, folder, "documents"), piece_model())
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
