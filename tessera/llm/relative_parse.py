@@ -103,10 +103,10 @@ def cut_repeated_words(docs: DataFrame, window: int = WINDOW, id_column: str = "
     def cut(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             rows = []
-            for text, repeats in zip(table.column(1).to_pylist(), table.column(2).to_pylist()):
+            for text, repeats, copy in zip(*(table.column(c).to_pylist() for c in (1, 2, 3))):
                 words = text.split()
-                stays = kept_units(len(words), window, repeats)
-                kept = b" ".join(w for w, s in zip(words, stays.tolist()) if s) if repeats else b" ".join(words)
+                stays = kept_units(len(words), window, repeats, copy)
+                kept = b" ".join(w for w, s in zip(words, stays.tolist()) if s) if repeats or copy else b" ".join(words)
                 rows.append((len(words), int((~stays).sum()), kept.decode(), hashlib.sha256(kept).hexdigest()))
             types = (pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([table.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([],) * 4, types))],

@@ -4,6 +4,7 @@ A window is a fixed number of units (bytes or words). Of all short runs inside a
 window, the one with the smallest hash is its anchor, so equal windows have equal
 anchors. Neighbouring windows mostly share theirs, and together form a segment.
 
+0. Whole copies of an earlier text are marked and take no further part.
 1. Anchors that occur in one document only are set aside: their windows cannot
    repeat. Anchors travel as packed arrays, one per task and bucket.
 2. Segments with the remaining anchors are gathered by anchor, equal ones once.
@@ -30,7 +31,7 @@ from tessera.llm.words import sliding_min
 BUCKETS = 1024
 NO_ID = (1 << 63) - 1  # a missing id counts as larger than all others
 # Segments are searched in groups of about this many bytes.
-SEARCH_BYTES = 1 << 20
+SEARCH_BYTES = 1 << 18
 
 
 class Units(Protocol):
@@ -73,6 +74,13 @@ def _groups(keys: np.ndarray) -> Iterator[slice]:
     yield from map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """(row, copy): documents whose whole text stands under a smaller id."""
+    slim = docs.select("id", "row", F.md5("text").alias("digest"))
+    firsts = slim.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("last_id > first_id")
+    return slim.join(firsts, "digest").filter("id > first_id").select("row", F.lit(True).alias("copy")).distinct()
+
+
 def _shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
     """(row, anchors): packed anchors of each document that other documents have too."""
 
@@ -142,7 +150,14 @@ def _candidates(docs: DataFrame, shared: DataFrame, units: Units) -> DataFrame:
                     found.append((anchor, ids[i], rows[i], first, count, data))
                     if smallest.setdefault(data, ids[i]) > ids[i]:
                         smallest[data] = ids[i]
-            sent = [(*f[:5], f[5] if smallest[f[5]] == f[1] else None) for f in found]
+            sent: list[tuple] = []
+            for anchor, id_, row, first, count, data in found:
+                if smallest[data] == id_:
+                    sent.append((anchor, id_, row, first, count, data))
+                elif sent and sent[-1][5] is None and sent[-1][2] == row and sum(sent[-1][3:5]) == first:
+                    sent[-1] = (*sent[-1][:4], sent[-1][4] + count, None)
+                else:
+                    sent.append((anchor, id_, row, first, count, None))
             columns = zip(*sent) if sent else ([],) * 6
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -203,7 +218,9 @@ def _and_end(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None
 
 
 def with_repeats(docs: DataFrame, units: Units, search: Search, id_column: str, text_column: str) -> DataFrame:
-    """(id, text, repeats): every document with its ranges (first, windows) of windows that start in one with a smaller id.
+    """(id, text, repeats, copy): every document with its ranges (first, windows) of windows that start in one with a smaller id.
+
+    ``copy`` marks a text that stands whole under a smaller id, and has no ranges.
 
     Documents with equal ids never count against each other. A missing id is
     larger than all others; a missing text is empty.
@@ -211,16 +228,19 @@ def with_repeats(docs: DataFrame, units: Units, search: Search, id_column: str,
     id_ = F.col(id_column).cast("long")
     keyed = docs.select(F.coalesce(id_, F.lit(NO_ID)).alias("id"), F.xxhash64(id_, F.col(text_column)).alias("row"),
                         utf8(text_column).alias("text"))
-    spread = keyed.repartition("row")  # written once for the three steps that read whole texts by row
-    shared = _shared_anchors(keyed, units)
-    found = (_settled(_candidates(spread, shared, units), search).groupBy("row", F.col("id").alias("own"))
-             .agg(F.collect_list(F.struct("first", "windows")).alias("repeats")))
-    joined = spread.join(found, (spread.row == found.row) & (F.col("own") == F.col("id")), "left")
-    return joined.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("id"), "text", "repeats")
+    copies = _copies(keyed)
+    firsts = keyed.join(copies, "row", "left_anti")
+    found = _settled(_candidates(firsts, _shared_anchors(firsts.select("id", "row", "text"), units), units), search)
+    found = found.groupBy("row").agg(F.collect_list(F.struct("id", "first", "windows")).alias("repeats"))
+    return (keyed.join(copies, "row", "left").join(found, "row", "left")
+            .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("id"), "text",
+                    F.filter("repeats", lambda r: r.getField("id") == F.col("id")).alias("repeats"), F.col("copy").isNotNull().alias("copy")))
 
 
-def kept_units(count: int, window: int, repeats: list[dict] | None) -> np.ndarray:
+def kept_units(count: int, window: int, repeats: list[dict] | None, copy: bool) -> np.ndarray:
     """Which of a text's units no repeated window covers."""
+    if copy and count >= window:
+        return np.zeros(count, bool)
     change = np.zeros(count + 1, np.int64)
     if repeats:
         first = np.array([r["first"] for r in repeats])

@@ -57,7 +57,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     for i in range(covered):
         keys = keys << 9 | padded[i:i + size]
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ranked = keys[order]
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(np.r_[1, ranked[1:] != ranked[:-1]])
@@ -133,9 +133,9 @@ def cut_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_column: str = "
     def cut(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             rows = []
-            for text, repeats in zip(table.column(1).to_pylist(), table.column(2).to_pylist()):
-                stays = kept_units(len(text), window, repeats)
-                kept = np.frombuffer(text, np.uint8)[stays].tobytes() if repeats else text
+            for text, repeats, copy in zip(*(table.column(c).to_pylist() for c in (1, 2, 3))):
+                stays = kept_units(len(text), window, repeats, copy)
+                kept = np.frombuffer(text, np.uint8)[stays].tobytes() if repeats or copy else text
                 spans = int((np.diff(np.r_[1, stays]) < 0).sum())
                 rows.append((len(text), len(text) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
