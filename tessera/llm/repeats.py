@@ -74,11 +74,30 @@ def _groups(keys: np.ndarray) -> Iterator[slice]:
     yield from map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
 
 
+def _packed(buckets: np.ndarray, anchors: np.ndarray, owners: np.ndarray, known: bool = False) -> pa.RecordBatch:
+    """A row for each run of equal buckets. An anchor in its own bucket needs half its bits only."""
+    parts = list(_groups(buckets))
+    sent = anchors if known else anchors.astype(np.uint32)
+    return _batch({"bucket": pa.array([int(buckets[p.start]) for p in parts], pa.int32()), "known": pa.array([known] * len(parts), pa.bool_()),
+                   "anchors": pa.array([sent[p].tobytes() for p in parts], pa.binary()),
+                   "owners": pa.array([owners[p].tobytes() for p in parts], pa.binary())})
+
+
+def _unpacked(tables: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    for table in tables:
+        for bucket, known, anchors, owners in zip(*(c.to_pylist() for c in table.columns)):
+            if known:
+                anchors = np.frombuffer(anchors, np.uint64)
+            else:
+                anchors = np.frombuffer(anchors, np.uint32) | np.uint64(bucket << 32)
+            yield known, anchors, np.frombuffer(owners, np.uint32)
+
+
 def _copies(docs: DataFrame) -> DataFrame:
-    """(row, copy): documents whose whole text stands under a smaller id."""
+    """(row, copied): ids of documents whose whole text stands under a smaller id."""
     slim = docs.select("id", "row", F.md5("text").alias("digest"))
     firsts = slim.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("last_id > first_id")
-    return slim.join(firsts, "digest").filter("id > first_id").select("row", F.lit(True).alias("copy")).distinct()
+    return slim.join(firsts, "digest").filter("id > first_id").groupBy("row").agg(F.collect_set("id").alias("copied"))
 
 
 def _shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
@@ -86,52 +105,46 @@ def _shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
 
     def pack(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, table in enumerate(tables):
-            rows, anchors = table.column(1).to_numpy().view(np.uint64), []
-            for text in table.column(2).to_pylist():
-                anchors.append(np.unique(segments(units, units.split(text))[0]))
-            owner = np.repeat(rows, [len(a) for a in anchors])
+            anchors = [np.unique(segments(units, units.split(text))[0]) for text in table.column(2).to_pylist()]
+            owners = np.repeat(table.column(1).to_numpy().astype(np.uint32), [len(a) for a in anchors])
             anchors = np.concatenate(anchors) if anchors else np.zeros(0, np.uint64)
             order = np.argsort(anchors, kind="stable")
-            anchors, owner = anchors[order], owner[order]
+            anchors, owners = anchors[order], owners[order]
             first = np.r_[True, anchors[1:] != anchors[:-1]][:len(anchors)]
             alone = first & np.r_[first[1:], True][:len(anchors)]
             # Shared within this batch: known already. One of them, without an owner, tells other batches.
-            known = ~alone
-            yield _batch({"bucket": np.array([number % BUCKETS], np.int32), "known": [True],
-                          "anchors": [anchors[known].tobytes()], "owners": [owner[known].tobytes()]})
-            anchors, owner = anchors[first], np.where(alone, owner, 0)[first]
-            parts = list(_groups(anchors >> np.uint64(32)))
-            yield _batch({"bucket": (anchors[[p.start for p in parts]] >> np.uint64(32)).astype(np.int32), "known": pa.array([False] * len(parts), pa.bool_()),
-                          "anchors": pa.array([anchors[p].tobytes() for p in parts], pa.binary()),
-                          "owners": pa.array([owner[p].tobytes() for p in parts], pa.binary())})
+            yield _packed(np.full(len(anchors), number % BUCKETS)[~alone], anchors[~alone], owners[~alone], known=True)
+            yield _packed((anchors >> np.uint64(32)).astype(np.int64)[first], anchors[first], np.where(alone, owners, 0)[first].astype(np.uint32))
 
     def answer(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def by_owner(anchors: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-            order = np.argsort(owners, kind="stable")
-            anchors, owners = anchors[order], owners[order]
-            parts = list(_groups(owners))
-            return _batch({"row": owners[[p.start for p in parts]].view(np.int64),
-                           "anchors": pa.array([anchors[p].tobytes() for p in parts], pa.binary())})
-
-        anchors, owners = [], []
-        for table in tables:
-            for known, a, o in zip(*(table.column(c).to_pylist() for c in (1, 2, 3))):
-                a, o = np.frombuffer(a, np.uint64), np.frombuffer(o, np.uint64)
-                if known:
-                    yield by_owner(a, o)
-                else:
-                    anchors.append(a)
-                    owners.append(o)
-        if anchors:
-            anchors, owners = np.concatenate(anchors), np.concatenate(owners)
+        met = []
+        for known, anchors, owners in _unpacked(tables):
+            if known:
+                order = np.argsort(owners % BUCKETS, kind="stable")
+                yield _packed((owners % BUCKETS).astype(np.int64)[order], anchors[order], owners[order], known=True)
+            else:
+                met.append((anchors, owners))
+        if met:
+            anchors, owners = map(np.concatenate, zip(*met))
             order = np.argsort(anchors, kind="stable")
             anchors, owners = anchors[order], owners[order]
             same = anchors[1:] == anchors[:-1]
-            wanted = (np.r_[same, False] | np.r_[False, same]) & (owners != 0)
-            yield by_owner(anchors[wanted], owners[wanted])
+            wanted = np.flatnonzero((np.r_[same, False] | np.r_[False, same]) & (owners != 0))
+            wanted = wanted[np.argsort(owners[wanted] % BUCKETS, kind="stable")]
+            yield _packed((owners % BUCKETS).astype(np.int64)[wanted], anchors[wanted], owners[wanted], known=True)
+
+    def gather(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if met := [(anchors, owners) for _, anchors, owners in _unpacked(tables)]:
+            anchors, owners = map(np.concatenate, zip(*met))
+            order = np.argsort(owners, kind="stable")
+            anchors, owners = anchors[order], owners[order].astype(np.int64)
+            parts = list(_groups(owners))
+            yield _batch({"row": owners[[p.start for p in parts]] if parts else owners,
+                          "anchors": pa.array([anchors[p].tobytes() for p in parts], pa.binary())})
 
-    return (docs.mapInArrow(pack, "bucket int, known boolean, anchors binary, owners binary").repartition("bucket")
-            .mapInArrow(answer, "row long, anchors binary").groupBy("row").agg(F.collect_list("anchors").alias("anchors")))
+    packed = "bucket int, known boolean, anchors binary, owners binary"
+    return (docs.mapInArrow(pack, packed).repartition("bucket").mapInArrow(answer, packed).repartition("bucket")
+            .mapInArrow(gather, "row long, anchors binary"))
 
 
 def _candidates(docs: DataFrame, shared: DataFrame, units: Units) -> DataFrame:
@@ -144,7 +157,7 @@ def _candidates(docs: DataFrame, shared: DataFrame, units: Units) -> DataFrame:
             for i, (text, wanted) in enumerate(zip(table.column(2).to_pylist(), table.column(3).to_pylist())):
                 split = units.split(text)
                 anchors, firsts, counts = segments(units, split)
-                hit = np.isin(anchors, np.frombuffer(b"".join(wanted), np.uint64))
+                hit = np.isin(anchors, np.frombuffer(wanted, np.uint64))
                 for anchor, first, count in zip(anchors[hit].tolist(), firsts[hit].tolist(), counts[hit].tolist()):
                     data = units.join(split[first:first + count + units.window - 1])
                     found.append((anchor, ids[i], rows[i], first, count, data))
@@ -226,15 +239,18 @@ def with_repeats(docs: DataFrame, units: Units, search: Search, id_column: str,
     larger than all others; a missing text is empty.
     """
     id_ = F.col(id_column).cast("long")
-    keyed = docs.select(F.coalesce(id_, F.lit(NO_ID)).alias("id"), F.xxhash64(id_, F.col(text_column)).alias("row"),
-                        utf8(text_column).alias("text"))
-    copies = _copies(keyed)
-    firsts = keyed.join(copies, "row", "left_anti")
-    found = _settled(_candidates(firsts, _shared_anchors(firsts.select("id", "row", "text"), units), units), search)
+    # A short hash stands for a document in joins. Where two share one, they get
+    # each other's anchors, which costs a little; ids keep their results apart.
+    row = F.xxhash64(id_, F.col(text_column)).bitwiseAND(F.lit((1 << 32) - 1)).bitwiseOR(F.lit(1))  # 0 means none
+    keyed = docs.select(F.coalesce(id_, F.lit(NO_ID)).alias("id"), row.alias("row"), utf8(text_column).alias("text"))
+    copy = F.coalesce(F.array_contains("copied", F.col("id")), F.lit(False))
+    marked = keyed.join(_copies(keyed), "row", "left").select("id", "row", "text", copy.alias("copy"))
+    firsts = marked.filter(~F.col("copy")).drop("copy")
+    found = _settled(_candidates(firsts, _shared_anchors(firsts, units), units), search)
     found = found.groupBy("row").agg(F.collect_list(F.struct("id", "first", "windows")).alias("repeats"))
-    return (keyed.join(copies, "row", "left").join(found, "row", "left")
-            .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("id"), "text",
-                    F.filter("repeats", lambda r: r.getField("id") == F.col("id")).alias("repeats"), F.col("copy").isNotNull().alias("copy")))
+    return marked.join(found, "row", "left").select(
+        F.when(F.col("id") != NO_ID, F.col("id")).alias("id"), "text",
+        F.filter("repeats", lambda r: r.getField("id") == F.col("id")).alias("repeats"), "copy")
 
 
 def kept_units(count: int, window: int, repeats: list[dict] | None, copy: bool) -> np.ndarray:
