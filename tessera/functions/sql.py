@@ -254,3 +254,17 @@ def abs(x) -> E:
 
 def lower(s) -> E:
     return _call("lower", s)
+
+
+def flatten(arr) -> E:
+    return _call("flatten", arr)
+
+
+def to_json(v) -> E:
+    return _call("to_json", v)
+
+
+def repeated(start, rounds, fn: Callable[[E], E]) -> E:
+    """``fn`` applied ``rounds`` times in a row, at least once."""
+    name = f"x{next(_names)}"
+    return E(f"aggregate(sequence(1, {_sql(rounds)}), {_sql(start)}, ({name}, {name}r) -> {_sql(fn(E(name)))})")

@@ -26,9 +26,6 @@ from tessera.functions.sql import E as Column
 # ideographic space.
 WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
-# How deep lists nested inside lists are searched for a first usable value.
-LIST_DEPTH = 1
-
 # Significant digits that survive a decimal -> binary double -> shortest text
 # round trip unchanged.
 _EXACT_DIGITS = 15
@@ -77,6 +74,22 @@ def is_array(x: Column) -> Column:
     return F.coalesce(as_array(x).isNotNull(), F.lit(False))
 
 
+def list_items(x: Column) -> Column:
+    """The items of a JSON list in order, with all lists inside it opened.
+
+    Each round opens one level. A value cannot nest deeper than it has opening
+    brackets, so their number is enough; lists of plain items need no round.
+    """
+    def opened(items: Column) -> Column:
+        return F.flatten(F.transform(items, lambda i: F.when(is_array(i), as_array(i)).otherwise(F.array(i))))
+
+    def deep(items: Column) -> Column:
+        brackets = F.length(F.regexp_replace(F.to_json(x), r"[^\[]", ""))
+        return F.when(F.get(F.filter(items, is_array), 0).isNotNull(), F.repeated(items, brackets, opened)).otherwise(items)
+
+    return let(as_array(x), deep)
+
+
 def is_string(x: Column) -> Column:
     return F.coalesce(vtype(x) == F.lit("STRING"), F.lit(False))
 
@@ -118,15 +131,13 @@ def plain_text(x: Column) -> Column:
     return blank_to_null(raw_string(x))
 
 
-def text(x: Column, depth: int = LIST_DEPTH) -> Column:
+def text(x: Column) -> Column:
     """First non-blank trimmed string in ``x`` itself or, for a list, its items.
 
     ``x`` is expected to be a field path or a lambda variable, cheap to repeat.
     """
-    out = F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string")))
-    if depth > 0:
-        out = out.when(is_array(x), first_of(as_array(x), lambda i: text(i, depth - 1)))
-    return out
+    return F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string"))).when(
+        is_array(x), first_of(list_items(x), plain_text))
 
 
 # --------------------------------------------------------------------------
@@ -220,13 +231,9 @@ def number_text(x: Column) -> Column:
     return let(typed(x), render)
 
 
-def scalar_text(x: Column, depth: int = LIST_DEPTH) -> Column:
+def scalar_text(x: Column) -> Column:
     """First usable scalar as text: trimmed strings and numbers; lists searched in order."""
+    def single(v: Column) -> Column:
+        return F.when(is_string(v), blank_to_null(F.try_variant_get(v, "$", "string"))).otherwise(number_text(v))
 
-    out = (
-        F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string")))
-        .otherwise(number_text(x))
-    )
-    if depth > 0:
-        out = F.when(is_array(x), first_of(as_array(x), lambda i: scalar_text(i, depth - 1))).otherwise(out)
-    return out
+    return F.when(is_array(x), first_of(list_items(x), single)).otherwise(single(x))

@@ -259,20 +259,18 @@ def _line_table_glob(folder: str) -> str:
 
 
 def stream_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the line tables one file per batch; return the running summary."""
+    """Stream the line tables in batches of limited size; return the running summary."""
     configure(spark)
     work = scratch_folder(spark, "stream-feed-summary")
-    exports.stream_feed_counts(spark, _line_table_glob(folder), f"{work}/out", f"{work}/checkpoint",
-                               files_per_batch=1)
+    exports.stream_feed_counts(spark, _line_table_glob(folder), f"{work}/out", f"{work}/checkpoint")
     return exports.feed_summary_from_stream(spark, f"{work}/out")
 
 
 def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the line tables one file per batch; return rows per table."""
+    """Stream the line tables in batches of limited size; return rows per table."""
     configure(spark)
     work = scratch_folder(spark, "stream-ingest")
-    exports.stream_exports(spark, _line_table_glob(folder), f"{work}/out", f"{work}/checkpoint",
-                           files_per_batch=1)
+    exports.stream_exports(spark, _line_table_glob(folder), f"{work}/out", f"{work}/checkpoint")
     return exports.load_from_stream(spark, f"{work}/out").table_row_counts()
 
 

@@ -29,11 +29,13 @@ from tessera.operators import integrity
 from tessera.operators.flatten import CHILD_LINKS, accepted_rows, child_rows, flatten_feeds, rejected_lines
 from tessera.plans.schema import TABLE_BY_NAME, TABLE_NAMES
 from tessera.session import scratch_folder
-from tessera.sources.lines import FEED_BY_NAME, FEED_BY_TABLE, FEEDS, LINE_TABLES, Feed, is_feed_file, read_line_tables
+from tessera.sources.lines import (FEED_BY_NAME, FEED_BY_TABLE, FEEDS, LINE_TABLES, Feed, feed_of, file_states, is_feed_file,
+                                   read_line_tables, scan_ndjson_gz)
 
+LINE_SCHEMA_TEXT = "source_file string, line_number bigint, content string"
 LineReader = Callable[[str], DataFrame]
 
-_FOLDER_LOADS: dict[tuple[int, str], "Load"] = {}
+_FOLDER_LOADS: dict[tuple[str, str], tuple[tuple, "Load"]] = {}
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -68,17 +70,34 @@ class Load:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Load":
         """A load over the Parquet line tables ``<folder>/<line table>.parquet``.
 
-        Loads over the same folder in one session share their flattened
-        plans, so a series of jobs analyses each feed's plan once.
+        Loads over the same folder in one session share their flattened lines
+        for as long as no file of the folder changes.
         """
-        key = (id(spark), folder)
-        if key not in _FOLDER_LOADS:
+        key, states = (spark.sparkContext.applicationId, folder), file_states(spark, folder)
+        if key not in _FOLDER_LOADS or _FOLDER_LOADS[key][0] != states:
             try:
                 stage_root = scratch_folder(spark, "flat")
             except RuntimeError:
                 stage_root = None
-            _FOLDER_LOADS[key] = cls(spark, lambda t: read_line_tables(spark, folder, (t,)), stage_root=stage_root)
-        return _FOLDER_LOADS[key]
+            load = cls(spark, lambda t: read_line_tables(spark, folder, (t,)), stage_root=stage_root)
+            _FOLDER_LOADS[key] = (states, load)
+        return _FOLDER_LOADS[key][1]
+
+    @classmethod
+    def from_exports(cls, spark: SparkSession, path: str) -> "Load":
+        """A load over gzip export files: one file, a folder or a pattern.
+
+        Lines are read once, numbered, and spread over the cluster by line
+        table, as a gzip file itself cannot be split.
+        """
+        root = scratch_folder(spark, "exports")
+        lines = scan_ndjson_gz(spark, path)
+        feed_table = F.create_map(*(F.lit(x) for f in FEEDS for x in (f.name, f.line_table)))
+        table = F.coalesce(feed_table[feed_of(F.col("source_file"))], F.lit("other"))
+        lines.withColumn("line_table", table).repartition(F.xxhash64("source_file", "line_number")).write.partitionBy(
+            "line_table").parquet(f"{root}/lines")
+        read = spark.read.schema(f"{LINE_SCHEMA_TEXT}, line_table string").parquet(f"{root}/lines")
+        return cls(spark, lambda t: read.filter(F.col("line_table") == t).drop("line_table"), stage_root=f"{root}/flat")
 
     # -- flattening ---------------------------------------------------------
 
@@ -316,6 +335,3 @@ def _common_form(flat: DataFrame, feeds: list[Feed], only: Feed | None = None) -
                          else F.lit(None).cast("int")).alias(child))
     return flat.select(*cols)
 
-
-def declared_columns(table: str) -> list[str]:
-    return list(TABLE_BY_NAME[table].column_names)

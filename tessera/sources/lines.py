@@ -143,6 +143,18 @@ def _matched_files(spark: SparkSession, path: str) -> list[str]:
     return files
 
 
+def file_states(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of every file of the line tables in ``folder``."""
+    jvm, states = spark.sparkContext._jvm, []
+    for table in LINE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            states.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(states))
+
+
 def scan_ndjson_gz(spark: SparkSession, path: str, skip_other_files: bool = False) -> DataFrame:
     """Read gzip NDJSON export files into ``(source_file, line_number, content)``.
 

@@ -24,13 +24,13 @@ from tessera.operators.flatten import flatten_feeds
 from tessera.plans.warehouse import Load
 from tessera.sources.lines import FEEDS, LINE_SCHEMA, LINE_TABLES, Feed, feed_of
 
+# Compressed input of one micro-batch.
+BATCH_BYTES = "10g"
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_line_stream(spark: SparkSession, path: str, batch_bytes: str = BATCH_BYTES) -> DataFrame:
     """A stream of export lines from Parquet files under ``path`` (a folder or glob)."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def _flatten_batch(batch: DataFrame):
@@ -59,7 +59,7 @@ def _run(query_builder, checkpoint: str, trigger_once: bool):
 
 
 def stream_feed_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       files_per_batch: int | None = None, until_caught_up: bool = True):
+                       batch_bytes: str = BATCH_BYTES, until_caught_up: bool = True):
     """Start (or resume) the per-feed counting stream; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +74,7 @@ def stream_feed_counts(spark: SparkSession, source: str, output: str, checkpoint
         if counts is not None:
             counts.write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
 
-    stream = read_line_stream(spark, source, files_per_batch)
+    stream = read_line_stream(spark, source, batch_bytes)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 
 
@@ -94,14 +94,14 @@ def feed_summary_from_stream(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_exports(spark: SparkSession, source: str, output: str, checkpoint: str,
-                   files_per_batch: int | None = None, until_caught_up: bool = True):
+                   batch_bytes: str = BATCH_BYTES, until_caught_up: bool = True):
     """Start (or resume) the ingesting stream; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         for line_table, flat in _flatten_batch(batch):
             flat.write.mode("overwrite").parquet(f"{output}/flat/{line_table}/batch={batch_id}")
 
-    stream = read_line_stream(spark, source, files_per_batch)
+    stream = read_line_stream(spark, source, batch_bytes)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 
 

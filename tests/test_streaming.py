@@ -1,26 +1,28 @@
 """Streams over the line tables end where the batch jobs are, across a restart."""
+import json
 import os
-import tempfile
+
+from conftest import lines_frame
 
 from tessera import jobs
 from tessera.streaming import exports
-from tessera.sources.lines import LINE_TABLES
 
 
-def test_stream_counts_match_batch_and_survive_restart(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    source = f"{folder}/{{{','.join(LINE_TABLES)}}}.parquet"
-    work = tempfile.mkdtemp(prefix="stream-test-")
-    # First run stops after three files; the second resumes from the checkpoint.
-    first = exports.read_line_stream(spark, source, files_per_batch=1)
-    q = (first.writeStream.foreachBatch(lambda b, i: None)
-         .option("checkpointLocation", f"{work}/probe").trigger(availableNow=True).start())
-    q.awaitTermination()
-    exports.stream_feed_counts(spark, source, f"{work}/out", f"{work}/ckpt", files_per_batch=3)
-    exports.stream_feed_counts(spark, source, f"{work}/out", f"{work}/ckpt", files_per_batch=3)
-    streamed = sorted(tuple(r) for r in exports.feed_summary_from_stream(spark, f"{work}/out").collect())
-    batch = sorted(tuple(r) for r in jobs.feed_summary(spark, folder).collect())
-    assert streamed == batch
+def _counts(spark, work):
+    found = exports.feed_summary_from_stream(spark, f"{work}/out").filter("records_read > 0").collect()
+    return {r.feed: (r.records_read, r.records_inserted) for r in found}
+
+
+def test_a_stopped_stream_goes_on_where_it_ended(spark, tmp_path):
+    good = [json.dumps({"resourceType": "Organization", "id": f"o{i}"}) for i in range(3)]
+    arrived = f"{tmp_path}/lines"
+    lines_frame(spark, "Organization", *good).write.parquet(arrived)
+    exports.stream_feed_counts(spark, arrived, f"{tmp_path}/out", f"{tmp_path}/ckpt", batch_bytes="1b")
+    assert _counts(spark, tmp_path) == {"Organization": (3, 3)}
+    lines_frame(spark, "Organization", "{broken", folder="bulk-2").write.mode("append").parquet(arrived)
+    for _ in range(2):  # the second run finds nothing new
+        exports.stream_feed_counts(spark, arrived, f"{tmp_path}/out", f"{tmp_path}/ckpt", batch_bytes="1b")
+    assert _counts(spark, tmp_path) == {"Organization": (4, 3)}
 
 
 def test_stream_ingest_rows_match_batch(spark, data_root):

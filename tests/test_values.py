@@ -19,6 +19,12 @@ def test_text_rules(spark):
     assert got == ["a", None, None, "k", None, None, None, None, "x"]
 
 
+def test_lists_in_lists_are_searched_in_order(spark):
+    values = [[["a"]], [[[" "], "", ["b", "c"]], "d"], [[[[5]]], 6], [[], [[]]], [{"a": ["x"]}, [None, ["e"]]]]
+    assert _render(spark, text, values) == ["a", "b", None, None, "e"]
+    assert _render(spark, scalar_text, values) == ["a", "b", "5", None, "e"]
+
+
 def test_numbers_render_like_python(spark):
     df = spark.createDataFrame(
         [("0",), ("7.0",), ("2.50",), ("0.00001",), ("1e+16",), ("1e-05",), ("true",), ("88",),
