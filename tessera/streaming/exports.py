@@ -25,10 +25,10 @@ from tessera.plans.warehouse import Load
 from tessera.sources.lines import FEEDS, LINE_SCHEMA, LINE_TABLES, Feed, feed_of
 
 # Compressed input of one micro-batch.
-BATCH_BYTES = "10g"
+BATCH_BYTES = 10 << 30
 
 
-def read_line_stream(spark: SparkSession, path: str, batch_bytes: str = BATCH_BYTES) -> DataFrame:
+def read_line_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of export lines from Parquet files under ``path`` (a folder or glob)."""
     return spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
@@ -59,7 +59,7 @@ def _run(query_builder, checkpoint: str, trigger_once: bool):
 
 
 def stream_feed_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       batch_bytes: str = BATCH_BYTES, until_caught_up: bool = True):
+                       batch_bytes: int = BATCH_BYTES, until_caught_up: bool = True):
     """Start (or resume) the per-feed counting stream; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +94,7 @@ def feed_summary_from_stream(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_exports(spark: SparkSession, source: str, output: str, checkpoint: str,
-                   batch_bytes: str = BATCH_BYTES, until_caught_up: bool = True):
+                   batch_bytes: int = BATCH_BYTES, until_caught_up: bool = True):
     """Start (or resume) the ingesting stream; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -17,11 +17,11 @@ def test_a_stopped_stream_goes_on_where_it_ended(spark, tmp_path):
     good = [json.dumps({"resourceType": "Organization", "id": f"o{i}"}) for i in range(3)]
     arrived = f"{tmp_path}/lines"
     lines_frame(spark, "Organization", *good).write.parquet(arrived)
-    exports.stream_feed_counts(spark, arrived, f"{tmp_path}/out", f"{tmp_path}/ckpt", batch_bytes="1b")
+    exports.stream_feed_counts(spark, arrived, f"{tmp_path}/out", f"{tmp_path}/ckpt", batch_bytes=1)
     assert _counts(spark, tmp_path) == {"Organization": (3, 3)}
     lines_frame(spark, "Organization", "{broken", folder="bulk-2").write.mode("append").parquet(arrived)
     for _ in range(2):  # the second run finds nothing new
-        exports.stream_feed_counts(spark, arrived, f"{tmp_path}/out", f"{tmp_path}/ckpt", batch_bytes="1b")
+        exports.stream_feed_counts(spark, arrived, f"{tmp_path}/out", f"{tmp_path}/ckpt", batch_bytes=1)
     assert _counts(spark, tmp_path) == {"Organization": (4, 3)}
 
 
