@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile
-from tessera.plans import analytics
+from tessera.plans import analytics, studies
+from tessera.plans.changes import resource_changes
 from tessera.plans.refresh import full_refresh as _full_refresh
 from tessera.plans.warehouse import Load
 from tessera.session import configure, scratch_folder
@@ -186,6 +187,11 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).rejects().select("feed", "source_file", "line_number", "error")
 
 
+def rejected_line_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of :func:`reject_report` with their whole stripped text."""
+    return _load(spark, folder).rejects().select("feed", "source_file", "line_number", "error", "content")
+
+
 def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and error code, how many lines were set aside (triage of bad exports)."""
     rejects = _load(spark, folder).rejects()
@@ -239,6 +245,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _full_refresh(spark, lambda t: line_source.read_line_tables(spark, folder, (t,)), target)
 
 
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Resources that the line tables add, remove or change against the export in ``earlier_lines``."""
+    new = _load(spark, folder)
+    earlier = spark.read.parquet(f"{folder}/earlier_lines.parquet").select("source_file", "line_number", "content")
+    return resource_changes(Load.from_lines(spark, earlier), new)
+
+
 def load_relational_database(spark: SparkSession, folder: str) -> DataFrame:
     """Load the tables into an embedded database below the checkpoint folder.
 
@@ -334,3 +347,21 @@ def chart_item_counts_per_patient(spark: SparkSession, folder: str) -> DataFrame
 
 def icu_medication_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.icu_medication_exposure(_load(spark, folder))
+
+
+# -- clinical studies -----------------------------------------------------------------
+
+def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.patient_timeline(_load(spark, folder))
+
+
+def icu_first_day_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.icu_first_day_measurements(_load(spark, folder))
+
+
+def readmissions_within_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.readmissions_within_30_days(_load(spark, folder))
+
+
+def antibiogram(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.antibiogram(_load(spark, folder))

@@ -14,7 +14,7 @@ collapses on the map side instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.plans.warehouse import Load
@@ -25,7 +25,7 @@ def _tables(load: Load, *names: str) -> None:
     load.prepare_tables(list(names))
 
 
-def _count() -> F.Column:
+def _count() -> Column:
     return F.count(F.lit(1))
 
 
@@ -210,13 +210,17 @@ def condition_code_counts(load: Load) -> DataFrame:
 NUMERIC_TEXT = r"^[-+]?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 
+def finite_number(column: str) -> Column:
+    """A text column as a double; text that is no finite decimal number is NULL."""
+    number = F.when(F.col(column).rlike(NUMERIC_TEXT), F.col(column).try_cast("double"))
+    return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
+
+
 def lab_value_summary(load: Load) -> DataFrame:
     """Counts and numeric statistics of lab values per test code and unit."""
     _tables(load, "observation_labevents")
     labs = load.table("observation_labevents").select("observation_code", "value_unit", "value")
-    number = F.when(F.col("value").rlike(NUMERIC_TEXT), F.col("value").try_cast("double"))
-    number = F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
-    return labs.select("observation_code", "value_unit", number.alias("_x")).groupBy(
+    return labs.select("observation_code", "value_unit", finite_number("value").alias("_x")).groupBy(
         "observation_code", "value_unit").agg(
         _count().alias("results"),
         F.count("_x").alias("numeric_results"),

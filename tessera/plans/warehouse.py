@@ -90,8 +90,12 @@ class Load:
         Lines are read once, numbered, and spread over the cluster by line
         table, as a gzip file itself cannot be split.
         """
+        return cls.from_lines(spark, scan_ndjson_gz(spark, path))
+
+    @classmethod
+    def from_lines(cls, spark: SparkSession, lines: DataFrame) -> "Load":
+        """A load over ``(source_file, line_number, content)`` of any feeds, in one DataFrame."""
         root = scratch_folder(spark, "exports")
-        lines = scan_ndjson_gz(spark, path)
         feed_table = F.create_map(*(F.lit(x) for f in FEEDS for x in (f.name, f.line_table)))
         table = F.coalesce(feed_table[feed_of(F.col("source_file"))], F.lit("other"))
         lines.withColumn("line_table", table).repartition(F.xxhash64("source_file", "line_number")).write.partitionBy(
