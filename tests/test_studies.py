@@ -3,29 +3,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans import studies
 from tessera.plans.changes import resource_changes
-from tessera.plans.schema import TABLE_BY_NAME
 
-
-class Tables:
-    """Stands in for a load: tables given as lists of rows, missing columns NULL."""
-
-    def __init__(self, spark, **rows):
-        self.spark, self.rows = spark, rows
-
-    def prepare_tables(self, names):
-        assert set(self.rows) <= set(names)
-
-    def prepare_all(self):
-        return self
-
-    def table(self, name):
-        columns = TABLE_BY_NAME[name].column_names
-        rows = [tuple(r.get(c) for c in columns) for r in self.rows.get(name, [])]
-        return self.spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
-
-
-def _sorted(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+from conftest import Tables, sorted_rows
 
 
 def test_instant_reads_dates_offsets_and_refuses_other_text(spark):
@@ -48,7 +27,7 @@ def test_timeline_positions_count_earlier_events(spark):
                   {"id": "s3", "patient_id": "p", "collected_at": "soon"}],
         observation_chartevents=[{"id": "c1", "patient_id": "p", "effective_at": "2020-01-03T00:00:00"},
                                  {"id": "c2", "patient_id": "p", "effective_at": "2020-01-03T00:00:01"}])
-    got = _sorted(studies.patient_timeline(load).select("patient_id", "position", "event_id"))
+    got = sorted_rows(studies.patient_timeline(load).select("patient_id", "position", "event_id"))
     assert got == [("p", 1, "e1"), ("p", 1, "e1"), ("p", 3, "c1"), ("p", 3, "s1"), ("p", 5, "c2"), ("q", 1, "s2")]
 
 
@@ -66,7 +45,7 @@ def test_first_day_counts_a_value_once_per_stay(spark):
             dict(value, effective_at="2020-01-01T11:59:59", value="999"),
             dict(value, effective_at="2020-01-01T13:00:00", value="high"),
             dict(value, effective_at="2020-01-01T13:00:00", value="1e1", value_unit=None)])
-    assert _sorted(studies.icu_first_day_measurements(load)) == [
+    assert sorted_rows(studies.icu_first_day_measurements(load)) == [
         ("i1", "hr", "bpm", 2, 60.0, 80.0, 70.0), ("i1", "hr", None, 1, 10.0, 10.0, 10.0),
         ("i2", "hr", "bpm", 1, 80.0, 80.0, 80.0)]
 
@@ -103,10 +82,10 @@ def test_readmissions_match_a_comparison_of_all_pairs(spark):
 def test_later_version_of_an_encounter_is_no_readmission(spark):
     first = {"id": "a", "patient_id": "p", "start_date": "2020-01-01", "end_date": "2020-01-02"}
     load = Tables(spark, encounter=[first, dict(first, start_date="2020-01-05", end_date=None)])
-    assert _sorted(studies.readmissions_within_30_days(load)) == [(None, 1, 0, None)]
+    assert sorted_rows(studies.readmissions_within_30_days(load)) == [(None, 1, 0, None)]
     load = Tables(spark, encounter=[first, dict(first, start_date="2020-01-05", end_date=None),
                                     {"id": "b", "patient_id": "p", "start_date": "2020-01-08"}])
-    assert _sorted(studies.readmissions_within_30_days(load)) == [(None, 1, 1, 6.0)]
+    assert sorted_rows(studies.readmissions_within_30_days(load)) == [(None, 1, 1, 6.0)]
 
 
 def test_antibiogram_ignores_repeated_organisms(spark):
@@ -120,7 +99,7 @@ def test_antibiogram_ignores_repeated_organisms(spark):
                                {"id": "o2", "organism_code": None}],
         observation_micro_susc=[susc("S"), susc("S", "q"), susc("R"), susc("I", None), susc("s"),
                                 susc(None, org="o2"), susc("S", org="gone"), susc("S", org=None)])
-    assert _sorted(studies.antibiogram(load)) == [
+    assert sorted_rows(studies.antibiogram(load)) == [
         ("ec", "A", 5, 2, 2, 1, 1, 0.5), (None, "A", 1, 1, 0, 0, 0, None)]
 
 
@@ -133,7 +112,7 @@ def test_changes_compare_rows_and_child_rows_as_sets(spark):
                  organization=[{"id": "same"}, {"id": "named", "name": "N"}, {"id": "Gone"}],
                  encounter=[{"id": "e"}, {"id": "f"}],
                  encounter_location=[{"encounter_id": "e", "location_id": "m"}])
-    assert _sorted(resource_changes(old, new)) == [
+    assert sorted_rows(resource_changes(old, new)) == [
         ("encounter", "e", "changed"), ("organization", "Gone", "added"), ("organization", "gone", "removed"),
         ("organization", "named", "changed")]
     assert resource_changes(new, new).count() == 0
