@@ -1,7 +1,7 @@
 """Analysis queries over small hand-made tables with repeated parents, unknown links and NULL groups."""
 from tessera.plans import analytics
 
-from conftest import Tables, sorted_rows
+from made_tables import Tables, sorted_rows
 
 
 def test_encounters_by_class_gender_counts_repeated_patients_twice(spark):

@@ -7,7 +7,7 @@ from tessera.operators.flatten import accepted_rows, child_rows, flatten_feeds
 from tessera.plans.schema import TABLE_BY_NAME
 from tessera.sources.lines import FEED_BY_NAME
 
-from conftest import lines_frame
+from made_tables import lines_frame
 
 
 def coded(code, display=None):

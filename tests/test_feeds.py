@@ -4,7 +4,7 @@ import json
 from tessera.operators.flatten import accepted_rows, child_rows, flatten_feeds
 from tessera.sources.lines import FEED_BY_NAME
 
-from conftest import lines_frame
+from made_tables import lines_frame
 
 P = "Patient/p1"
 

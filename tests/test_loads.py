@@ -2,7 +2,7 @@
 import gzip
 import json
 
-from conftest import lines_frame
+from made_tables import lines_frame
 
 from tessera.plans.warehouse import Load
 from tessera.operators.profile import dictionary_yaml

@@ -2,7 +2,7 @@
 import json
 import os
 
-from conftest import lines_frame
+from made_tables import lines_frame
 
 from tessera import jobs
 from tessera.streaming import exports

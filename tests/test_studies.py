@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tessera.plans import studies
 from tessera.plans.changes import resource_changes
 
-from conftest import Tables, sorted_rows
+from made_tables import Tables, sorted_rows
 
 
 def test_instant_reads_dates_offsets_and_refuses_other_text(spark):
