@@ -238,6 +238,13 @@ def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return profile.data_dictionary(spark, _load(spark, folder).prepare_all().table)
 
 
+def dictionary_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the data dictionary below the checkpoint folder as YAML, and list every value read back from it."""
+    return profile.dictionary_document(
+        spark, _load(spark, folder).prepare_all().table, f"{scratch_folder(spark, 'dictionary')}/dictionary.yaml", "clinical",
+        table_descriptions={"patient": " Patients: all # 1 "})
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish a new version below the session's checkpoint folder."""
     configure(spark)

@@ -2,10 +2,12 @@
 import gzip
 import json
 
-from made_tables import lines_frame
+import pytest
+
+from made_tables import Tables, lines_frame
 
 from tessera.plans.warehouse import Load
-from tessera.operators.profile import dictionary_yaml
+from tessera.operators.profile import dictionary_document, dictionary_yaml, yaml_values
 from tessera.sources.lines import LINE_TABLES
 
 
@@ -46,3 +48,27 @@ def test_yaml_escapes_what_readers_would_change():
     assert [json.loads(i) for i in items] == row["examples"]
     assert written.isprintable() or all(c == "\n" or c.isprintable() for c in written)
     assert "\ntables:\n" in written and '    description: "a table"' in written
+    values = dict(yaml_values(written))
+    assert [values[f"tables.0.columns.0.examples.{i}"] for i in (0, 1)] == row["examples"]
+    assert values["tables.0.description"] == "a table" and values["tables.0.columns.0.required"] == "false"
+
+
+def test_dictionary_document_survives_writing(spark, tmp_path):
+    names = ["a\nb: 1", "- x\u2028", "\x00 é 😀", "never reached"]
+    load = Tables(spark, organization=[{"id": "o1", "name": n} for n in names])
+    path = f"{tmp_path}/new/dictionary.yaml"
+    rows = dictionary_document(spark, load.table, path, "clinical", table_descriptions={"organization": " Sites: all # 1 "}).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    values = {r.path: r.value for r in rows}
+    assert len(values) == len(rows) and values["database.name"] == "clinical"
+    at = next(p.removesuffix(".name") for p, v in values.items() if v == "organization" and p.count(".") == 2)
+    assert values[f"{at}.description"] == "Sites: all # 1"
+    assert [values.get(f"{at}.columns.1.examples.{i}") for i in range(4)] == [*sorted(names)[:3], None]
+    assert values[f"{at}.columns.1.references"] is None and values[f"{at}.columns.0.primary_key"] == "true"
+    assert sum(p.endswith(".type") for p in values) == 298
+    yaml = pytest.importorskip("yaml")
+    with open(path, encoding="utf-8") as file:
+        read = yaml.safe_load(file)
+    assert next(t for t in read["tables"] if t["name"] == "organization")["columns"][1]["examples"] == sorted(names)[:3]
+    bare = dictionary_document(spark, load.table, path, "clinical", include_examples=False)
+    assert bare.filter("path like '%examples%'").count() == 0
