@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile
-from tessera.plans import analytics, studies
+from tessera.plans import analytics, mending, studies
 from tessera.plans.changes import resource_changes
 from tessera.plans.refresh import full_refresh as _full_refresh
-from tessera.plans.warehouse import Load
+from tessera.plans.refresh import refresh_in_turn
+from tessera.plans.warehouse import Load, line_reader
 from tessera.session import configure, scratch_folder
 from tessera.sources import database
 from tessera.sources import lines as line_source
@@ -252,11 +253,27 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _full_refresh(spark, lambda t: line_source.read_line_tables(spark, folder, (t,)), target)
 
 
+def mended_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a new version without repeated ids and broken rows; count the rows left out."""
+    configure(spark)
+    return mending.mended_refresh(spark, lambda t: line_source.read_line_tables(spark, folder, (t,)), scratch_folder(spark, "warehouse"))
+
+
+def _earlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/earlier_lines.parquet").select("source_file", "line_number", "content")
+
+
+def published_version_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh from ``earlier_lines``, then from the line tables, and say which version readers find."""
+    configure(spark)
+    exports = line_reader(spark, _earlier_lines(spark, folder)), lambda t: line_source.read_line_tables(spark, folder, (t,))
+    return refresh_in_turn(spark, exports, scratch_folder(spark, "warehouse"))
+
+
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Resources that the line tables add, remove or change against the export in ``earlier_lines``."""
     new = _load(spark, folder)
-    earlier = spark.read.parquet(f"{folder}/earlier_lines.parquet").select("source_file", "line_number", "content")
-    return resource_changes(Load.from_lines(spark, earlier), new)
+    return resource_changes(Load.from_lines(spark, _earlier_lines(spark, folder)), new)
 
 
 def load_relational_database(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,16 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def line_reader(spark: SparkSession, lines: DataFrame) -> LineReader:
+    """Write lines of any feeds once, apart by line table, and read them from there."""
+    root = scratch_folder(spark, "lines")
+    feed_table = F.create_map(*(F.lit(x) for f in FEEDS for x in (f.name, f.line_table)))
+    table = F.coalesce(feed_table[feed_of(F.col("source_file"))], F.lit("other"))
+    lines.withColumn("line_table", table).repartition(F.xxhash64("source_file", "line_number")).write.partitionBy("line_table").parquet(root)
+    read = spark.read.schema(f"{LINE_SCHEMA_TEXT}, line_table string").parquet(root)
+    return lambda t: read.filter(F.col("line_table") == t).drop("line_table")
+
+
 class Load:
     """The tables of one full load over a set of export lines.
 
@@ -95,13 +105,7 @@ class Load:
     @classmethod
     def from_lines(cls, spark: SparkSession, lines: DataFrame) -> "Load":
         """A load over ``(source_file, line_number, content)`` of any feeds, in one DataFrame."""
-        root = scratch_folder(spark, "exports")
-        feed_table = F.create_map(*(F.lit(x) for f in FEEDS for x in (f.name, f.line_table)))
-        table = F.coalesce(feed_table[feed_of(F.col("source_file"))], F.lit("other"))
-        lines.withColumn("line_table", table).repartition(F.xxhash64("source_file", "line_number")).write.partitionBy(
-            "line_table").parquet(f"{root}/lines")
-        read = spark.read.schema(f"{LINE_SCHEMA_TEXT}, line_table string").parquet(f"{root}/lines")
-        return cls(spark, lambda t: read.filter(F.col("line_table") == t).drop("line_table"), stage_root=f"{root}/flat")
+        return cls(spark, line_reader(spark, lines), stage_root=scratch_folder(spark, "flat"))
 
     # -- flattening ---------------------------------------------------------
 
