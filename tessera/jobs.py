@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile
-from tessera.plans import analytics, mending, studies
+from tessera.plans import analytics, mending, storage, studies
 from tessera.plans.changes import resource_changes
 from tessera.plans.refresh import full_refresh as _full_refresh
 from tessera.plans.refresh import refresh_in_turn
@@ -270,6 +270,12 @@ def published_version_tables(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_in_turn(spark, exports, scratch_folder(spark, "warehouse"))
 
 
+def store_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all tables in the schema ``clinical_store``, each as ``t_`` and its name, and count filled values."""
+    stored = storage.store_tables(spark, _load(spark, folder).prepare_all(), "clinical_store", "t_{}".format, scratch_folder(spark, "store"))
+    return storage.filled_columns(spark, stored)
+
+
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Resources that the line tables add, remove or change against the export in ``earlier_lines``."""
     new = _load(spark, folder)

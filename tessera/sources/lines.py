@@ -155,6 +155,18 @@ def file_states(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int],
     return tuple(sorted(states))
 
 
+def export_files(spark: SparkSession, path: str, skip_other_files: bool = False) -> list[str]:
+    """The export files that a path names, as :func:`scan_ndjson_gz` reads and refuses them."""
+    files = _matched_files(spark, path)
+    wrong = [f for f in files if not f.endswith(_SUFFIX)]
+    if wrong and not skip_other_files:
+        raise ValueError(f"not an .ndjson.gz export file: {wrong[0]}")
+    files = [f for f in files if f.endswith(_SUFFIX)]
+    if not files:
+        raise FileNotFoundError(f"no .ndjson.gz export file under {path!r}")
+    return files
+
+
 def scan_ndjson_gz(spark: SparkSession, path: str, skip_other_files: bool = False) -> DataFrame:
     """Read gzip NDJSON export files into ``(source_file, line_number, content)``.
 
@@ -169,13 +181,7 @@ def scan_ndjson_gz(spark: SparkSession, path: str, skip_other_files: bool = Fals
     The per-file minimum is one row per file, so broadcasting it is bounded by
     the file count, not the data.
     """
-    files = _matched_files(spark, path)
-    wrong = [f for f in files if not f.endswith(_SUFFIX)]
-    if wrong and not skip_other_files:
-        raise ValueError(f"not an .ndjson.gz export file: {wrong[0]}")
-    files = [f for f in files if f.endswith(_SUFFIX)]
-    if not files:
-        raise FileNotFoundError(f"no .ndjson.gz export file under {path!r}")
+    files = export_files(spark, path, skip_other_files)
     raw = (
         spark.read.format("text").load(files)
         .select(

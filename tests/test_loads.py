@@ -6,6 +6,8 @@ import pytest
 
 from made_tables import Tables, lines_frame
 
+from tessera.plans.exports import load_exports
+from tessera.plans.storage import filled_columns, store_tables
 from tessera.plans.warehouse import Load
 from tessera.operators.profile import dictionary_document, dictionary_yaml, yaml_values
 from tessera.sources.lines import LINE_TABLES
@@ -33,12 +35,30 @@ def test_gzip_exports_become_tables_and_rejects(spark, tmp_path):
     for feed, own in (("Organization", [*_organizations(2), "", "{broken"]), ("Location", places)):
         with gzip.open(tmp_path / "bulk-1" / f"Mimic{feed}.ndjson.gz", "wt") as file:
             file.write("\n".join(own) + "\n")
-    load = Load.from_exports(spark, str(tmp_path))
+    with gzip.open(tmp_path / "bulk-1" / "MimicPatient.ndjson.gz", "wt") as file:
+        file.write(" \n\n")
+    load = Load.from_exports(spark, str(tmp_path / "bulk-1"))
     assert {r.id: r.name for r in load.table("organization").collect()} == {"o0": "Site 0", "o1": "Site 1"}
     assert load.table("location").count() == 3
     assert [(r.feed, r.line_number, r.error) for r in load.rejects().collect()] == [("Organization", 4, "invalid_json")]
 
 
+    report = load_exports(spark, str(tmp_path / "bulk-1"), str(tmp_path / "loaded")).collect()
+    assert {(r.source_file.split("/")[-1], r.feed, *r[2:6]) for r in report} == {
+        ("MimicOrganization.ndjson.gz", "Organization", 3, 2, 1, 0), ("MimicLocation.ndjson.gz", "Location", 3, 3, 0, 0),
+        ("MimicPatient.ndjson.gz", "Patient", 0, 0, 0, 0)}
+    assert spark.read.parquet(f"{tmp_path}/loaded/location").count() == 3
+
+    with pytest.raises(ValueError, match="no valid name"):
+        store_tables(spark, load, "made_store", "1{}".format, str(tmp_path / "never"), ["organization"])
+    for run in ("first", "second"):  # storing again replaces
+        stored = store_tables(spark, load, "made_store", "x_{}".format, str(tmp_path / run), ["organization"])
+        assert [tuple(r) for r in filled_columns(spark, stored).orderBy("position").collect()] == [
+            ("organization", "made_store.x_organization", c, i, 2, 2) for i, c in enumerate(("id", "name"), 1)]
+    assert spark.table("made_store.x_organization_rejected_lines").count() == 1
+    assert not (tmp_path / "never").exists()
+
+
 def test_yaml_escapes_what_readers_would_change():
     row = {"table_name": "t", "column_name": "c", "position": 1, "data_type": "text", "description": "d", "required": False,
            "primary_key": False, "references_table": None, "references_column": None, "foreign_key": False,
