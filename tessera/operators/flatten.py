@@ -33,8 +33,6 @@ CHILD_LINKS: dict[str, tuple[str, str]] = {
     "observation_vital_signs_ed_component": ("ObservationVitalSignsED", "observation_vital_signs_ed_id"),
 }
 
-_FLAT_KEYS = ("source_file", "line_number", "feed", "content", "error")
-
 
 def spread(lines: DataFrame) -> DataFrame:
     """Spread lines over the cluster's cores when the input has fewer splits.
@@ -144,11 +142,6 @@ def _child_fields(table: str) -> list[str]:
     return list(TABLE_BY_NAME[table].column_names[1:])
 
 
-def flatten_feed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """:func:`flatten_feeds` for a single feed."""
-    return flatten_feeds(lines, [feed])
-
-
 def accepted_rows(flat: DataFrame, table: str) -> DataFrame:
     """Accepted rows of a main table, in declared column order."""
     feed = _feed_for_table(table)

@@ -2,7 +2,7 @@
 
 * :func:`nullify_orphans` sets well-formed links to missing parents to NULL,
   column by column, never dropping a row.
-* :func:`existing_references` / :func:`orphan_report` list, per repairable
+* :func:`existing_references_report` / :func:`orphan_report` list, per repairable
   link, the referenced ids that exist and those that do not (with row counts).
 * :func:`foreign_key_violations`, :func:`duplicate_ids` and
   :func:`column_limit_violations` find what blocks a load from publishing.
@@ -81,25 +81,6 @@ def nullify_orphans(child: DataFrame, links: Mapping[str, DataFrame],
     return out.select(*columns)
 
 
-def existing_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Distinct referenced ids of ``child.column`` that exist in ``parent``."""
-    refs = child.select(F.col(column).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    return refs.join(parent_keys(parent), refs["id"] == F.col("_key"), "left_semi")
-
-
-def dangling_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """``missing_id, rows``: non-NULL values of ``child.column`` absent from ``parent``.
-
-    Counting happens before the anti join, so a hot id is collapsed by the
-    partial aggregation on each map task rather than shuffled row by row.
-    """
-    counts = (
-        child.select(F.col(column).alias("missing_id")).filter(F.col("missing_id").isNotNull())
-        .groupBy("missing_id").agg(F.count(F.lit(1)).alias("rows"))
-    )
-    return counts.join(parent_keys(parent), counts["missing_id"] == F.col("_key"), "left_anti")
-
-
 def _union(frames: list[DataFrame], schema: str, spark) -> DataFrame:
     if not frames:
         return spark.createDataFrame([], schema)

@@ -215,18 +215,3 @@ TABLE_BY_NAME: dict[str, Table] = {t.name: t for t in TABLES}
 TABLE_NAMES: tuple[str, ...] = tuple(t.name for t in TABLES)
 MAIN_TABLES: tuple[str, ...] = tuple(t.name for t in TABLES if not t.is_child)
 CHILD_TABLES: tuple[str, ...] = tuple(t.name for t in TABLES if t.is_child)
-
-
-def links(policy: str) -> list[tuple[str, str, str]]:
-    """(table, column, parent table) for every link with the given policy."""
-    return [
-        (t.name, c.name, c.references)
-        for t in TABLES
-        for c in t.columns
-        if c.references and c.policy == policy
-    ]
-
-
-def repair_links(table: str) -> dict[str, str]:
-    """Column -> parent table for the repaired links of one table."""
-    return {c.name: c.references for c in TABLE_BY_NAME[table].columns if c.policy == "repair"}

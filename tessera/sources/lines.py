@@ -117,12 +117,6 @@ def read_line_tables(spark: SparkSession, folder: str, tables: tuple[str, ...] |
     return out
 
 
-def read_feed_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Raw lines of one feed, read from the line table that holds it."""
-    lines = read_line_tables(spark, folder, (feed.line_table,))
-    return lines.filter(is_feed_file(F.col("source_file"), feed))
-
-
 def _matched_files(spark: SparkSession, path: str) -> list[str]:
     """File paths a path or glob names, via the Hadoop file system (metadata only)."""
     jvm = spark.sparkContext._jvm

@@ -1,6 +1,8 @@
 """Link repair and the publication checks on small literal tables."""
 from tessera.operators import integrity
 
+from made_tables import Tables, sorted_rows
+
 
 def test_nullify_orphans_each_column_alone(spark):
     cond = spark.createDataFrame(
@@ -16,13 +18,16 @@ def test_nullify_orphans_each_column_alone(spark):
     assert sorted(tuple(r) for r in again.collect()) == rows
 
 
-def test_dangling_and_existing(spark):
-    child = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("c",)], "x string")
-    parent = spark.createDataFrame([("b",), ("c",), ("c",)], "id string")
-    dangling = integrity.dangling_references(child, "x", parent).collect()
-    assert [(r.missing_id, r.rows) for r in dangling] == [("a", 2)]
-    existing = sorted(r.id for r in integrity.existing_references(child, "x", parent).collect())
-    assert existing == ["b", "c"]
+def test_links_are_reported_by_policy(spark):
+    """A much repeated id counts all its rows; strict links are no part of the repair reports, nor the other way."""
+    tables = Tables(
+        spark, organization=[{"id": "o1"}], patient=[{"id": "p1"}, {"id": "p1"}, {"id": "p2", "managing_organization_id": "gone"}],
+        specimen=[*[{"id": "s", "patient_id": "hot"}] * 50, {"id": "s", "patient_id": "p1"}, {"id": "s", "patient_id": "p1"}, {"id": "s"}],
+        encounter=[{"id": "e", "patient_id": "lost", "organization_id": "o1"}] * 2).table
+    assert sorted_rows(integrity.existing_references_report(tables, spark)) == [("specimen", "patient_id", "p1")]
+    assert sorted_rows(integrity.orphan_report(tables, spark)) == [("specimen", "patient_id", "hot", 50)]
+    assert sorted_rows(integrity.foreign_key_violations(tables, spark)) == [
+        ("encounter", "patient_id", "lost", 2), ("patient", "managing_organization_id", "gone", 1)]
 
 
 def test_column_limits_and_duplicates(spark):
