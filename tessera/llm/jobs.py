@@ -109,7 +109,7 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of all documents without the multi-line chunks that an earlier one holds."""
+    """The text of all documents without the runs of lines that an earlier one holds."""
     cut = line_chunks.drop_repeated_lines(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_lines", "n_removed_lines", F.col("text").alias("kept_text"))
 
