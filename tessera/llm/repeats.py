@@ -9,6 +9,8 @@ anchors. Neighbouring windows mostly share theirs, and together form a segment.
    repeat. Anchors travel as packed arrays, one per task and bucket.
 2. Segments with the remaining anchors are gathered by anchor, equal ones once.
 3. Where an anchor has different segments, a search finds their common windows.
+4. Segments of an anchor that very many documents have are not gathered. Spark
+   groups their windows one by one, so no task holds what grows with the corpus.
 
 What a task can settle by itself never travels: of equal segments within a batch
 of documents, only the one with the smallest id does. A passage that a third of
@@ -22,6 +24,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ BUCKETS = 1024
 NO_ID = (1 << 63) - 1  # a missing id counts as larger than all others
 # Segments are searched in groups of about this many bytes.
 SEARCH_BYTES = 1 << 18
+# Segments of an anchor that more documents have than this are never searched together.
+CROWD = 1 << 14
 
 
 class Units(Protocol):
@@ -100,8 +105,8 @@ def _copies(docs: DataFrame) -> DataFrame:
     return slim.join(firsts, "digest").filter("id > first_id").groupBy("row").agg(F.collect_set("id").alias("copied"))
 
 
-def _shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
-    """(row, anchors): packed anchors of each document that other documents have too."""
+def _shared_anchors(docs: DataFrame, units: Units) -> tuple[DataFrame, DataFrame]:
+    """(row, anchors): packed anchors of each document that other documents have too; (anchor): those of a crowd."""
 
     def pack(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, table in enumerate(tables):
@@ -112,9 +117,11 @@ def _shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
             anchors, owners = anchors[order], owners[order]
             first = np.r_[True, anchors[1:] != anchors[:-1]][:len(anchors)]
             alone = first & np.r_[first[1:], True][:len(anchors)]
-            # Shared within this batch: known already. One of them, without an owner, tells other batches.
+            # Shared within this batch: known already. One of them tells other batches, with twice the
+            # number of its documents in place of an owner; owners are odd.
+            counts = np.diff(np.r_[np.flatnonzero(first), len(anchors)])
             yield _packed(np.full(len(anchors), number % BUCKETS)[~alone], anchors[~alone], owners[~alone], known=True)
-            yield _packed((anchors >> np.uint64(32)).astype(np.int64)[first], anchors[first], np.where(alone, owners, 0)[first].astype(np.uint32))
+            yield _packed((anchors >> np.uint64(32)).astype(np.int64)[first], anchors[first], np.where(alone[first], owners[first], 2 * counts).astype(np.uint32))
 
     def answer(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = []
@@ -129,12 +136,16 @@ def _shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
             order = np.argsort(anchors, kind="stable")
             anchors, owners = anchors[order], owners[order]
             same = anchors[1:] == anchors[:-1]
-            wanted = np.flatnonzero((np.r_[same, False] | np.r_[False, same]) & (owners != 0))
+            wanted = np.flatnonzero((np.r_[same, False] | np.r_[False, same]) & (owners % 2 == 1))
             wanted = wanted[np.argsort(owners[wanted] % BUCKETS, kind="stable")]
             yield _packed((owners % BUCKETS).astype(np.int64)[wanted], anchors[wanted], owners[wanted], known=True)
+            starts = np.flatnonzero(np.r_[True, ~same][:len(anchors)])
+            if len(starts):
+                crowded = starts[np.add.reduceat(np.where(owners % 2 == 1, 1, owners // 2).astype(np.int64), starts) > CROWD]
+                yield _packed((anchors[crowded] >> np.uint64(32)).astype(np.int64), anchors[crowded], owners[crowded])
 
     def gather(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if met := [(anchors, owners) for _, anchors, owners in _unpacked(tables)]:
+        if met := [(anchors, owners) for known, anchors, owners in _unpacked(tables) if known]:
             anchors, owners = map(np.concatenate, zip(*met))
             order = np.argsort(owners, kind="stable")
             anchors, owners = anchors[order], owners[order].astype(np.int64)
@@ -142,9 +153,14 @@ def _shared_anchors(docs: DataFrame, units: Units) -> DataFrame:
             yield _batch({"row": owners[[p.start for p in parts]] if parts else owners,
                           "anchors": pa.array([anchors[p].tobytes() for p in parts], pa.binary())})
 
+    def crowds(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for known, anchors, _ in _unpacked(tables):
+            if not known:
+                yield _batch({"anchor": anchors.astype(np.int64)})
+
     packed = "bucket int, known boolean, anchors binary, owners binary"
-    return (docs.mapInArrow(pack, packed).repartition("bucket").mapInArrow(answer, packed).repartition("bucket")
-            .mapInArrow(gather, "row long, anchors binary"))
+    answers = docs.mapInArrow(pack, packed).repartition("bucket").mapInArrow(answer, packed).repartition("bucket")
+    return answers.mapInArrow(gather, "row long, anchors binary"), answers.mapInArrow(crowds, "anchor long")
 
 
 def _candidates(docs: DataFrame, shared: DataFrame, units: Units) -> DataFrame:
@@ -180,10 +196,39 @@ def _candidates(docs: DataFrame, shared: DataFrame, units: Units) -> DataFrame:
             .mapInArrow(cut, "anchor long, id long, row long, first int, windows int, units binary"))
 
 
-def _settled(candidates: DataFrame, search: Search) -> DataFrame:
+def _placed(candidates: DataFrame, crowds: DataFrame) -> DataFrame:
+    """(place, id, row, first, windows, units, crowded): segments that a search compares have a common place."""
+    # There is at most one such anchor to CROWD documents that have it, so they fit a broadcast.
+    marked = candidates.join(F.broadcast(crowds.withColumn("crowded", F.lit(True))), "anchor", "left")
+    crowded = F.col("units").isNotNull() & F.coalesce("crowded", F.lit(False))
+    # What is known already needs no meeting.
+    place = F.when(F.col("units").isNull() | crowded, F.xxhash64("row", "first")).otherwise(F.col("anchor"))
+    return marked.select(place.alias("place"), "id", "row", "first", "windows", "units", crowded.alias("crowded")).repartition("place")
+
+
+def _grouped(placed: DataFrame, units: Units) -> DataFrame:
+    """The same as ``_settled``, for the segments of crowds: a row for each window."""
+
+    def spread(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            table = table.filter(table.column("crowded"))
+            for part in (table.slice(at, 500) for at in range(0, len(table), 500)):
+                windows, at, firsts = [], [], []
+                for i, (first, count, data) in enumerate(zip(*(part.column(c).to_pylist() for c in ("first", "windows", "units")))):
+                    split = units.split(data)
+                    windows += [units.join(split[j:j + units.window]) for j in range(count)]
+                    at += [i] * count
+                    firsts += range(first, first + count)
+                yield _batch({"window": pa.array(windows, pa.binary()), "id": part.column("id").take(pa.array(at)),
+                              "row": part.column("row").take(pa.array(at)), "first": pa.array(firsts, pa.int32())})
+
+    windows = placed.mapInArrow(spread, "window binary, id long, row long, first int")
+    smallest = windows.groupBy("window").agg(F.min("id").alias("first_id"))
+    return windows.join(smallest, "window").filter("first_id < id").select("id", "row", "first", F.lit(1).alias("windows"))
+
+
+def _settled(placed: DataFrame, search: Search) -> DataFrame:
     """(id, row, first, windows): ranges of windows that start in a document with a smaller id."""
-    # What is known already needs no meeting, and so no common place.
-    place = F.when(F.col("units").isNull(), F.xxhash64("row", "first")).otherwise(F.col("anchor"))
 
     def settle(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
@@ -200,7 +245,8 @@ def _settled(candidates: DataFrame, search: Search) -> DataFrame:
         anchor, own, waiting, size = None, {}, [], 0
         for table in _and_end(tables):
             out = []
-            for place, id_, row, first, windows, data in zip(*(c.to_pylist() for c in table.columns)) if table else [(None,) * 6]:
+            rows = [(None,) * 6] if table is None else zip(*(c.to_pylist() for c in table.filter(pc.invert(table.column("crowded"))).columns[:6]))
+            for place, id_, row, first, windows, data in rows:
                 if place != anchor or table is None:
                     if len(own) > 1:
                         waiting += own.items()
@@ -221,8 +267,7 @@ def _settled(candidates: DataFrame, search: Search) -> DataFrame:
                     holders.append((id_, row, first, windows))
             yield result(out)
 
-    return (candidates.select(place.alias("place"), "id", "row", "first", "windows", "units").repartition("place")
-            .sortWithinPartitions("place", "id").mapInArrow(settle, "id long, row long, first int, windows int"))
+    return placed.sortWithinPartitions("place", "id").mapInArrow(settle, "id long, row long, first int, windows int")
 
 
 def _and_end(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -246,8 +291,9 @@ def with_repeats(docs: DataFrame, units: Units, search: Search, id_column: str,
     copy = F.coalesce(F.array_contains("copied", F.col("id")), F.lit(False))
     marked = keyed.join(_copies(keyed), "row", "left").select("id", "row", "text", copy.alias("copy"))
     firsts = marked.filter(~F.col("copy")).drop("copy")
-    found = _settled(_candidates(firsts, _shared_anchors(firsts, units), units), search)
-    found = found.groupBy("row").agg(F.collect_list(F.struct("id", "first", "windows")).alias("repeats"))
+    shared, crowds = _shared_anchors(firsts, units)
+    placed = _placed(_candidates(firsts, shared, units), crowds)
+    found = _settled(placed, search).union(_grouped(placed, units)).groupBy("row").agg(F.collect_list(F.struct("id", "first", "windows")).alias("repeats"))
     return marked.join(found, "row", "left").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias("id"), "text",
         F.filter("repeats", lambda r: r.getField("id") == F.col("id")).alias("repeats"), "copy")

@@ -4,7 +4,7 @@ import random
 import numpy as np
 
 from made_texts import passages_of
-from tessera.llm import relative_parse, run_length_index
+from tessera.llm import relative_parse, repeats, run_length_index
 
 
 def _kept(texts, window, split, join):
@@ -40,6 +40,26 @@ def test_words_match_a_full_comparison(frame):
     assert sum(r.n_removed for r in rows) > 500
 
 
+def test_a_passage_of_many_documents_is_never_searched_whole(frame, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 20, raising=False)
+    monkeypatch.setattr(repeats, "SEARCH_BYTES", 0)
+    rng = random.Random(8)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(240)]
+    passage = " ".join(f"common{i}" for i in range(70))
+    texts = [f"{a} {passage} {b}" for a, b in zip(own[::2], own[1::2])] + own[:5]
+    for module, split, join in ((run_length_index, _bytes, b"".join), (relative_parse, lambda t: t.encode().split(), b" ".join)):
+        search = module.earlier_windows
+
+        def limited(segments, ids, window=50, search=search):
+            assert len(segments) <= 20
+            return search(segments, ids, window)
+
+        monkeypatch.setattr(module, "earlier_windows", limited)
+        cut = module.cut_repeated_bytes if module is run_length_index else module.cut_repeated_words
+        rows = cut(frame(texts)).collect()
+        assert {r.doc_id: (r[1], r.n_removed, r.kept_sha256) for r in rows} == _kept(texts, 50, split, join)
+
+
 def test_repeated_and_missing_ids(frame):
     text = " ".join(f"word{i}" for i in range(80))
     docs = frame([(5, text), (5, text), (None, text), (None, text), (7, "start " + text), (8, None)])
