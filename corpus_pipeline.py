@@ -27,8 +27,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the runs of lines that an earlier one holds; ``n_chars`` follows the text."""
-    cut = drop_repeated_lines(docs)
+    """Documents without the runs of lines that an earlier one holds; ``n_chars`` follows the text.
+
+    A document of which no line is left goes.
+    """
+    cut = drop_repeated_lines(docs).filter((F.col("n_removed_lines") == 0) | (F.col("text") != ""))
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

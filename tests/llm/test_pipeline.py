@@ -28,3 +28,9 @@ def test_each_stage_takes_effect(spark, frame, tmp_path):
     assert set(after["decontamination"]) == {0, 1, 4, 5}
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in result} == {0, 1, 4, 5} and all(r.restored and r.n_tokens for r in result)
+
+
+def test_copies_of_a_few_lines_leave_nothing_behind(spark, frame):
+    texts = ["\n".join(_prose(5 * i + j, 9) for j in range(5)) + "\n" * (i % 3) for i in range(100, 130)]
+    kept = corpus_pipeline.line_dedup(spark, frame(texts + texts + [None, ""]), "").collect()
+    assert {r.doc_id: r.text for r in kept} == dict(enumerate(texts)) | {60: None, 61: ""}
