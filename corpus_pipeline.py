@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import jobs
+from tessera.llm.common import utf8
 from tessera.llm.decontamination import benchmark_hits
 from tessera.llm.line_chunks import drop_repeated_lines
 from tessera.llm.pieces import encode_texts
@@ -21,6 +22,11 @@ from tessera.llm.simhash import near_duplicates
 from tessera.session import scratch_folder
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``key``: its id and a digest of its text, so that rows without an id of their own differ; no id comes last."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5(utf8()).alias("digest")))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
     return keep_good(docs)
@@ -36,19 +42,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
-
-    Rows that share an id are one document and stay or go together; rows
-    without an id stay.
-    """
-    others = near_duplicates(docs).filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group; missing ids come last."""
+    keyed = _keyed(docs)
+    others = near_duplicates(keyed, id_column="key").filter("key > component_id").select("key").distinct()
+    return keyed.join(others, "key", "left_anti").dropDuplicates(["key"]).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which benchmark passages make up less than a twentieth; rows without an id stay."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(hits.filter(jobs.contaminated()).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents of which benchmark passages make up less than a twentieth."""
+    keyed = _keyed(docs)
+    hits = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="key")
+    return keyed.join(hits.filter(jobs.contaminated()).select("key").distinct(), "key", "left_anti").select(docs.columns)
 
 
 def sentencepiece(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

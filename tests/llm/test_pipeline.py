@@ -34,3 +34,14 @@ def test_copies_of_a_few_lines_leave_nothing_behind(spark, frame):
     texts = ["\n".join(_prose(5 * i + j, 9) for j in range(5)) + "\n" * (i % 3) for i in range(100, 130)]
     kept = corpus_pipeline.line_dedup(spark, frame(texts + texts + [None, ""]), "").collect()
     assert {r.doc_id: r.text for r in kept} == dict(enumerate(texts)) | {60: None, 61: ""}
+
+
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark, frame, tmp_path):
+    clean, twin, leak = _prose(1, 200), _prose(2, 300), _prose(3, 60)
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame([(1, twin), (1, clean), (2, twin), (2, _prose(4, 200)), (None, twin), (None, _prose(5, 200)), (None, _prose(5, 200))])
+    kept = corpus_pipeline.near_dedup(spark, docs, "").collect()
+    assert sorted((r.doc_id or 9, r.text) for r in kept) == sorted([(1, twin), (1, clean), (2, _prose(4, 200)), (9, _prose(5, 200))])
+    docs = frame([(1, leak), (1, clean), (None, leak), (None, twin)])
+    kept = corpus_pipeline.decontamination(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 9, r.text) for r in kept) == [(1, clean), (9, twin)]
