@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (compression_quality, decontamination, identifiers, line_chunks, pieces, quality_rules,
-                         relative_parse, run_length_index, sharding, simhash)
+from tessera.llm import (compression_quality, conversation_repair, decontamination, identifiers, line_chunks, periodic_runs, pieces,
+                         quality_rules, relative_parse, run_length_index, sharding, simhash)
 
 SHARDS = 8
 GOOD_FROM = 0.3  # the least score that counts as good
@@ -127,3 +127,26 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated() -> Column:
     """Whether benchmark passages make up a twentieth of a document's words or more."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated words, the one repeated most often, and digests of all runs and of the collapsed text."""
+    def more_often(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    found = periodic_runs.find_periodic_runs(docs)
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), more_often)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def summarise_repairs(turns: DataFrame) -> DataFrame:
+    """Per conversation: its faults, the cheapest repair's cost and edits, and a digest of the repaired turns."""
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return conversation_repair.repair_conversations(turns).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(lines, "\n").cast("binary"), 256).alias("repaired_sha256"))
