@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (compression_quality, conversation_repair, decontamination, identifiers, line_chunks, periodic_runs, pieces,
-                         quality_rules, relative_parse, run_length_index, sharding, simhash)
+from tessera.llm import (compression_quality, conversation_repair, decontamination, identifiers, jaccard_join, line_chunks, periodic_runs,
+                         pieces, quality_rules, relative_parse, run_length_index, sharding, simhash)
 
 SHARDS = 8
 GOOD_FROM = 0.3  # the least score that counts as good
@@ -150,3 +150,8 @@ def summarise_repairs(turns: DataFrame) -> DataFrame:
     return conversation_repair.repair_conversations(turns).select(
         "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
         F.sha2(F.array_join(lines, "\n").cast("binary"), 256).alias("repaired_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))
