@@ -11,9 +11,10 @@ stronger test, and takes more work. This is used twice, both times without loss:
   documents that hold each shingle. A pair must share as many shingles as the
   less demanding of the two asks for, and is then compared in full.
 
-Large groups of near copies would give all their pairs. So every document is
-first compared with one other that shares much of its prefix. What is linked in
-this way counts as one group, and only pairs between groups are looked at.
+Large groups of near copies would give all their pairs. So documents with much
+held shingles are first compared with a few others that share much of their
+prefix, drawn anew each time from the largest group so far. What is linked in this
+way is one group, and in the end only pairs between groups are looked at.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import cut_lineage, utf8
+from tessera.llm.common import stored, utf8
 from tessera.llm.components import connected_components
 from tessera.llm.words import LOWER, run_hashes, word_hashes
 
 PERCENT = 90
 SHINGLE_WORDS = 3
 MOST_MATCHES = 16
+CROWD = 32  # holders of a shingle from which on few of them are compared first
+PARTNERS = (1, 8, 8)  # how many, time after time
 
 
 def shingles(text: bytes, length: int = SHINGLE_WORDS) -> np.ndarray:
@@ -82,7 +85,7 @@ def _all_sets(docs: DataFrame, id_column: str, text_column: str, percent: int, w
     kind = docs.select(id_column).schema[0].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(utf8(text_column))).alias("text_key"), utf8(text_column).alias("text"))
     found = rows.mapInArrow(find, f"id {kind}, text_key binary, size long, digest binary, prefix array<long>")
-    return cut_lineage(found.withColumn("place", F.monotonically_increasing_id()))
+    return stored(found.withColumn("place", F.monotonically_increasing_id()))
 
 
 def _shared(listed: DataFrame) -> DataFrame:
@@ -142,23 +145,37 @@ def _prefixes(texts: DataFrame, percent: int, words: int) -> DataFrame:
     return able.mapInArrow(choose, "shingle long, place long, size long, level long, asked long")
 
 
-def _one_partner_each(prefixes: DataFrame) -> DataFrame:
-    """(a, b): for every set, that first holder of a shingle which comes up most often in its prefix."""
-    first = prefixes.groupBy("shingle").agg(F.min("place").alias("b"))
-    met = prefixes.join(first, "shingle").filter("place != b").groupBy(F.col("place").alias("a"), "b").agg(F.count("*").alias("n"))
-    return met.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
+def _with_groups(prefixes: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``prefixes`` with ``group``, what links connect."""
+    if links is None:
+        return prefixes.withColumn("group", F.col("place"))
+    groups = connected_components(links).withColumnRenamed("node", "place")
+    return prefixes.join(groups, "place", "left").withColumn("group", F.coalesce("component", "place")).drop("component")
 
 
-def _between_groups(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _with_largest(own: DataFrame, partners: int = 0) -> DataFrame:
+    """The rows outside the largest group of their shingle, with that group, its ``partners`` and the shingle's ``holders``."""
+    drawn = [F.min_by("place", F.xxhash64("place", F.lit(i))).alias(f"drawn{i}") for i in range(partners)]
+    counts = own.groupBy("shingle", "group").agg(F.count("*").alias("n"), *drawn)
+    groups = counts.groupBy("shingle").agg(F.max_by(F.struct("group", F.array(*(f"drawn{i}" for i in range(partners))).alias("partners")),
+                                                    F.struct("n", "group")).alias("top"), F.sum("n").alias("holders"), F.count("*").alias("groups"))
+    largest = groups.filter("groups > 1").select("shingle", F.col("top.group").alias("largest"), "top.partners", "holders")
+    return own.join(largest, "shingle").filter("group != largest")
+
+
+def _few_partners(own: DataFrame, partners: int) -> DataFrame:
+    """(a, b): sets with much held shingles, and the few of each shingle's largest group that come up most often."""
+    met = _with_largest(own, partners).filter(F.col("holders") > CROWD).select(F.col("place").alias("a"), F.explode("partners").alias("b"))
+    best = met.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False).alias("best"))
+    return best.select("a", F.explode(F.slice("best.b", 1, partners)).alias("b"))
+
+
+def _between_groups(own: DataFrame, percent: int) -> DataFrame:
     """(a, b): sets of different groups that share enough of their prefixes.
 
     Of each shingle's largest group, only pairs with the others are made.
     """
-    own = prefixes.join(groups.withColumnRenamed("node", "place"), "place", "left").withColumn("group", F.coalesce("component", "place")).drop("component")
-    counts = own.groupBy("shingle", "group").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-    a = own.join(largest.drop("groups"), "shingle").filter("group != largest").alias("a")
-    met = a.join(own.alias("b"), F.expr(
+    met = _with_largest(own).drop("partners", "holders").alias("a").join(own.alias("b"), F.expr(
         f"a.shingle = b.shingle and a.group != b.group and (b.group = a.largest or a.place < b.place) "
         f"and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size) and greatest(a.level, b.level) <= least(a.asked, b.asked)"))
     pairs = met.groupBy(F.least("a.place", "b.place").alias("a"), F.greatest("a.place", "b.place").alias("b"))
@@ -185,12 +202,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle_words: in
     able = _shared(listed).groupBy("place", "size").agg(F.count("*").alias("n")).filter(F.col("n") >= first_matches(F.col("size")))
     wanted = firsts.join(able.select("place"), "place", "left_semi")
     all_texts = docs.select(F.col(id_column).alias("own_id"), F.unhex(F.md5(utf8(text_column))).alias("own_key"), utf8(text_column).alias("text"))
-    texts = cut_lineage(all_texts.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")))
+    texts = stored(all_texts.join(wanted, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")))
                         .dropDuplicates(["own_id", "own_key"]).select("place", "text"))
 
-    prefixes = cut_lineage(_prefixes(texts, percent, shingle_words))
-    links = cut_lineage(_linked(_one_partner_each(prefixes), texts, percent, shingle_words))
-    more = _linked(_between_groups(prefixes, connected_components(links), percent), texts, percent, shingle_words)
+    prefixes = stored(_prefixes(texts, percent, shingle_words))
+    links = None
+    for partners in PARTNERS:
+        found = stored(_linked(_few_partners(_with_groups(prefixes, links), partners), texts, percent, shingle_words))
+        links = found if links is None else links.unionAll(found)
+    more = _linked(_between_groups(stored(_with_groups(prefixes, links)), percent), texts, percent, shingle_words)
     found = connected_components(links.unionAll(more)).withColumnRenamed("node", "place")
 
     named = groups.select("digest", "first.place", "first_id").join(found, "place", "left").withColumn("component", F.coalesce("component", "place"))

@@ -1,8 +1,8 @@
 import random
 import re
 
-
 from made_texts import passages_of
+from tessera.llm import jaccard_join
 from tessera.llm.jaccard_join import similar_documents
 
 
@@ -43,6 +43,14 @@ def test_groups_match_all_pairs(frame):
     assert len({c for _, c in expected.values()}) < len(texts) - 60
 
 
+def test_near_copies_of_which_half_are_linked(frame, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", 5)
+    rng = random.Random(10)
+    base = " ".join(f"w{i}" for i in range(100))
+    texts = [_varied(rng, base, rng.choice((1, 1, 2, 3))) for _ in range(150)] + [_varied(rng, base, 9) for _ in range(40)]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(texts)).collect()} == _components(texts)
+
+
 def test_missing_and_repeated_rows(frame):
     docs = frame([(None, "lonely words here now"), (3, ""), (3, "a b c d"), (3, "a b c d"), (2, None), (5, "a b c d"), (1, "x y z")])
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_documents(docs).collect())
