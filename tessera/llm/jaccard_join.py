@@ -35,7 +35,7 @@ PERCENT = 90
 SHINGLE_WORDS = 3
 MOST_MATCHES = 16
 CROWD = 32  # holders of a shingle from which on few of them are compared first
-PARTNERS = (1, 8, 8)  # how many, time after time
+PARTNERS = (1, 8)  # how many, time after time
 
 
 def shingles(text: bytes, length: int = SHINGLE_WORDS) -> np.ndarray:
@@ -112,8 +112,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Dat
 
 
 def _prefixes(texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """The rows (shingle, place, size, level, asked) by which sets find each other.
+    """The rows (shingle, place, size, held, level, asked) by which sets find each other.
 
+    ``held`` counts the set's shingles that others hold too, the most it can share;
     ``level`` is the number of matches from which on the shingle is in the prefix.
     """
 
@@ -135,14 +136,14 @@ def _prefixes(texts: DataFrame, percent: int, words: int) -> DataFrame:
                 asked = matches_to_ask(holders[order], size, least)
                 n = len(codes) - least + asked
                 level = np.maximum(1, np.arange(1, n + 1) - (n - asked))
-                parts.append(np.stack([codes[order[:n]], np.full(n, place), np.full(n, size), level, np.full(n, asked)]))
+                parts.append(np.stack([codes[order[:n]], np.full(n, place), np.full(n, size), np.full(n, len(codes)), level, np.full(n, asked)]))
             if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], ["shingle", "place", "size", "level", "asked"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], ["shingle", "place", "size", "held", "level", "asked"])
 
     listed = texts.select("place", "text").mapInArrow(spread, "place long, size long, shingle long")
     own = _shared(listed).groupBy("place", "size").agg(F.collect_list(F.struct("holders", "shingle")).alias("shared"))
     able = own.filter(F.size("shared") >= least_overlap(F.col("size"), percent))
-    return able.mapInArrow(choose, "shingle long, place long, size long, level long, asked long")
+    return able.mapInArrow(choose, "shingle long, place long, size long, held long, level long, asked long")
 
 
 def _with_groups(prefixes: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -177,7 +178,7 @@ def _between_groups(own: DataFrame, percent: int) -> DataFrame:
     """
     met = _with_largest(own).drop("partners", "holders").alias("a").join(own.alias("b"), F.expr(
         f"a.shingle = b.shingle and a.group != b.group and (b.group = a.largest or a.place < b.place) "
-        f"and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size) and greatest(a.level, b.level) <= least(a.asked, b.asked)"))
+        f"and {100 + percent} * least(a.held, b.held) >= {percent} * (a.size + b.size) and greatest(a.level, b.level) <= least(a.asked, b.asked)"))
     pairs = met.groupBy(F.least("a.place", "b.place").alias("a"), F.greatest("a.place", "b.place").alias("b"))
     return pairs.agg(F.count("*").alias("n"), F.min(F.least("a.asked", "b.asked")).alias("asked")).filter("n >= asked").select("a", "b")
 
