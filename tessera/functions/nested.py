@@ -5,8 +5,8 @@ value ``v`` and the error ``e``. The error is one of the codes below or NULL. A
 record keeps the first error in column order, so the order in which a mapping
 lists its extractors matters.
 
-Combinators that need both halves of an extract bind its pair once with
-:func:`~tessera.functions.values.let`, so nested extractions stay linear in
+Combinators that need both halves of an extract share its pair
+(:func:`~tessera.functions.sql.shared`), so nested extractions stay linear in
 plan size and are evaluated once per row.
 
 Lists are walked in order and stop at the first item that yields either a value
@@ -16,6 +16,7 @@ rule that a malformed item only matters if it is reached before a value.
 
 from __future__ import annotations
 
+from functools import wraps
 from typing import Callable
 
 from tessera.functions import sql as F
@@ -28,8 +29,8 @@ from tessera.functions.values import (
     is_array,
     is_object,
     is_string,
-    let,
     mapping_first,
+    plain_text,
     raw_string,
     strip_text,
     text,
@@ -64,28 +65,44 @@ def pair(value: Column, error: Column | None = None) -> Column:
 
 
 class Extract:
-    """A value and its error, held as one struct column ``pair`` (``v``, ``e``)."""
+    """A value and its error; ``pair`` holds both as one struct column (``v``, ``e``)."""
 
-    def __init__(self, value: Column, error: Column | None = None):
-        self.pair = pair(value, error)
+    def __init__(self, value: Column, error: Column | None = None, both: Column | None = None):
+        self.value = value
+        self.error = error if error is not None else _null()
+        self.pair = both if both is not None else pair(self.value, self.error)
 
     @classmethod
     def of(cls, pair_col: Column) -> "Extract":
-        out = cls.__new__(cls)
-        out.pair = pair_col
-        return out
-
-    @property
-    def value(self) -> Column:
-        return self.pair["v"]
-
-    @property
-    def error(self) -> Column:
-        return self.pair["e"]
+        both = F.shared(pair_col)
+        return cls(both["v"], both["e"], both)
 
     def then(self, fn: Callable[[Column, Column], tuple[Column, Column]]) -> "Extract":
         """A new extract from this one's value and error, evaluated once."""
-        return Extract.of(let(self.pair, lambda p: pair(*fn(p["v"], p["e"]))))
+        return Extract(*fn(F.shared(self.value), F.shared(self.error)))
+
+
+def closed(extractor: Callable[..., Extract]) -> Callable[..., Extract]:
+    """Outside of lambdas, let an extractor share its own values, and evaluate it whole."""
+
+    @wraps(extractor)
+    def run(*args, **options) -> Extract:
+        if F.in_lambda():
+            return extractor(*args, **options)
+        return Extract.of(F.scoped(lambda: extractor(*args, **options).pair))
+
+    return run
+
+
+def usually(value: Column, otherwise: Extract) -> Extract:
+    """``value`` where it is not NULL, without error; else what the full rules give.
+
+    Lambdas are interpreted, plain expressions are compiled. Asking first for the
+    place where clean records keep a value spares most of them the lambdas.
+    """
+    if F.in_lambda():
+        return otherwise
+    return Extract.of(F.when(value.isNotNull(), pair(value)).otherwise(otherwise.pair))
 
 
 def ok(value: Column) -> Extract:
@@ -110,13 +127,12 @@ def walk(items: Column, visit: Callable[[Column], Extract],
     """
 
     def as_struct(item: Column) -> Column:
-        def mark(p: Column) -> Column:
-            halt = stop(item, p) if stop is not None else (p["v"].isNotNull() | p["e"].isNotNull())
-            return F.struct(F.coalesce(halt, F.lit(False)).alias("stop"), p["v"].alias("v"), p["e"].alias("e"))
-        return let(visit(item).pair, mark)
+        p = F.shared(visit(item).pair)
+        halt = stop(item, p) if stop is not None else (p["v"].isNotNull() | p["e"].isNotNull())
+        return F.struct(F.coalesce(halt, F.lit(False)).alias("stop"), p["v"].alias("v"), p["e"].alias("e"))
 
-    hit = F.get(F.filter(F.transform(items, as_struct), lambda s: s["stop"]), 0)
-    return Extract.of(let(hit, lambda h: pair(h["v"], h["e"])))
+    hit = F.shared(F.get(F.filter(F.transform(items, as_struct), lambda s: s["stop"]), 0))
+    return Extract(hit["v"], hit["e"])
 
 
 def mapping_text(values: Column, key: str, where: Callable[[Column], Column] | None = None) -> Column:
@@ -134,7 +150,12 @@ def mapping_text(values: Column, key: str, where: Callable[[Column], Column] | N
 
 def codings(container: Column, key: str) -> Column:
     """First non-blank ``coding[].<key>`` of a concept; NULL when not an object."""
-    return mapping_text(field(container, "coding"), key)
+    return F.each(f"coding {key}", lambda c: mapping_text(field(c, "coding"), key), container)
+
+
+def first_coding(x: Column, key: str) -> Column:
+    """The ``key`` of a concept's first coding, if that is a text."""
+    return plain_text(F.try_variant_get(x, f"$['coding'][0]['{key}']", "variant"))
 
 
 def concept(x: Column, key: str, strict: bool = True) -> Extract:
@@ -142,6 +163,11 @@ def concept(x: Column, key: str, strict: bool = True) -> Extract:
 
     With ``strict=False`` a non-object concept silently gives NULL.
     """
+    return usually(first_coding(x, key), _concept(x, key, strict))
+
+
+@closed
+def _concept(x: Column, key: str, strict: bool) -> Extract:
     value = codings(x, key)
     if not strict:
         return ok(value)
@@ -155,7 +181,11 @@ def concept_list(x: Column, key: str, lone_object: bool) -> Extract:
     rejects. A lone object counts as a one-item list when ``lone_object`` is
     true and rejects otherwise; any other non-list rejects.
     """
+    return usually(first_coding(F.try_variant_get(x, "$[0]", "variant"), key), _concept_list(x, key, lone_object))
+
 
+@closed
+def _concept_list(x: Column, key: str, lone_object: bool) -> Extract:
     def visit(item: Column) -> Extract:
         return Extract(codings(item, key), F.when(~is_object(item), fail(BAD_SHAPE)))
 
@@ -169,52 +199,54 @@ def concept_list(x: Column, key: str, lone_object: bool) -> Extract:
 # References
 # --------------------------------------------------------------------------
 
-def parse_reference(ref_value: Column, rtype: str) -> Extract:
+def parse_reference(ref_value: Column, rtype: str | Column) -> Extract:
     """Check the ``reference`` text of a reference object and return its id.
 
     Absent/null or blank text -> missing_reference; a non-string or text that is
     not ``Type/id`` -> malformed_reference; another type -> wrong_reference_type.
     """
 
-    def check(r: Column) -> Column:
-        def on_text(t: Column) -> Column:
-            error = (
-                F.when(is_absent(r), fail(MISSING_REFERENCE))
-                .when(~is_string(r), fail(MALFORMED_REFERENCE))
-                .when(t == "", fail(MISSING_REFERENCE))
-                .when(~t.rlike(REFERENCE_PATTERN), fail(MALFORMED_REFERENCE))
-                .when(F.regexp_extract(t, REFERENCE_PATTERN, 1) != F.lit(rtype), fail(WRONG_REFERENCE_TYPE))
-            )
-            return pair(F.when(error.isNull(), F.regexp_extract(t, REFERENCE_PATTERN, 2)), error)
-        return let(strip_text(raw_string(r)), on_text)
-
-    return Extract.of(let(ref_value, check))
+    r = F.shared(ref_value)
+    t = F.shared(strip_text(raw_string(r)))
+    error = F.shared(
+        F.when(is_absent(r), fail(MISSING_REFERENCE))
+        .when(~is_string(r), fail(MALFORMED_REFERENCE))
+        .when(t == "", fail(MISSING_REFERENCE))
+        .when(~t.rlike(REFERENCE_PATTERN), fail(MALFORMED_REFERENCE))
+        .when(F.regexp_extract(t, REFERENCE_PATTERN, 1) != rtype, fail(WRONG_REFERENCE_TYPE))
+    )
+    return Extract(F.when(error.isNull(), F.regexp_extract(t, REFERENCE_PATTERN, 2)), error)
 
 
 def ref(x: Column, rtype: str) -> Extract:
     """A reference object: absent -> NULL, otherwise it must be valid."""
+    return usually(plain_reference(x, rtype), _ref(x, rtype))
 
-    def check(v: Column) -> Column:
-        inner = parse_reference(field(v, "reference"), rtype)
-        return let(inner.pair, lambda p: pair(
-            F.when(~is_absent(v) & is_object(v), p["v"]),
-            F.when(is_absent(v), _null()).when(~is_object(v), fail(BAD_SHAPE)).otherwise(p["e"]),
-        ))
 
-    return Extract.of(let(x, check))
+def plain_reference(x: Column, rtype: str) -> Column:
+    """The id of a well-formed reference; NULL otherwise. Only a string can match, so its type needs no look."""
+    found = F.regexp_extract(F.try_variant_get(x, "$['reference']", "string"), rf"\A{rtype}/([A-Za-z0-9.\-]{{1,64}})\z", 1)
+    return F.nullif(found, F.lit(""))
+
+
+@closed
+def _ref(x: Column, rtype: str) -> Extract:
+    def check(wanted: Column) -> Column:
+        v = wanted["v"]
+        inner = parse_reference(field(v, "reference"), wanted["rtype"])
+        return pair(F.when(~is_absent(v) & is_object(v), inner.value),
+                    F.when(is_absent(v), _null()).when(~is_object(v), fail(BAD_SHAPE)).otherwise(inner.error))
+
+    return Extract.of(F.each("ref", check, F.struct(x.alias("v"), F.lit(rtype).alias("rtype"))))
 
 
 def required_ref(x: Column, rtype: str) -> Extract:
     """A reference object that must be present and valid (child link columns)."""
 
-    def check(v: Column) -> Column:
-        inner = parse_reference(field(v, "reference"), rtype)
-        return let(inner.pair, lambda p: pair(
-            F.when(is_object(v), p["v"]),
-            F.when(is_absent(v), fail(MISSING_REFERENCE)).when(~is_object(v), fail(BAD_SHAPE)).otherwise(p["e"]),
-        ))
-
-    return Extract.of(let(x, check))
+    v = F.shared(x)
+    inner = parse_reference(field(v, "reference"), rtype)
+    return Extract(F.when(is_object(v), inner.value),
+                   F.when(is_absent(v), fail(MISSING_REFERENCE)).when(~is_object(v), fail(BAD_SHAPE)).otherwise(inner.error))
 
 
 def _usable_reference(item: Column) -> Column:
@@ -230,7 +262,11 @@ def first_ref(x: Column, rtype: str, lone_as_list: bool = False) -> Extract:
     rejects. A lone object is checked like :func:`ref`, or, with
     ``lone_as_list``, like a one-item list. Any other non-list rejects.
     """
+    return usually(plain_reference(F.try_variant_get(x, "$[0]", "variant"), rtype), _first_ref(x, rtype, lone_as_list))
+
 
+@closed
+def _first_ref(x: Column, rtype: str, lone_as_list: bool) -> Extract:
     def visit(item: Column) -> Extract:
         parsed = parse_reference(field(item, "reference"), rtype)
         usable = F.coalesce(_usable_reference(item), F.lit(False))
@@ -242,19 +278,14 @@ def first_ref(x: Column, rtype: str, lone_as_list: bool = False) -> Extract:
     def stop(item: Column, p: Column) -> Column:
         return ~is_object(item) | F.coalesce(_usable_reference(item), F.lit(False))
 
-    def check(v: Column) -> Column:
-        listed = walk(as_array(v), visit, stop)
-        if lone_as_list:
-            lone = walk(F.array(v), visit, stop)
-        else:
-            lone = parse_reference(field(v, "reference"), rtype)
-        chosen = Extract.of(F.when(is_object(v), lone.pair).otherwise(listed.pair))
-        return chosen.then(lambda val, err: (
-            F.when(is_object(v) | is_array(v), val),
-            F.when(is_absent(v), _null()).when(~is_object(v) & ~is_array(v), fail(BAD_SHAPE)).otherwise(err),
-        )).pair
-
-    return Extract.of(let(x, check))
+    v = F.shared(x)
+    listed = walk(as_array(v), visit, stop)
+    lone = walk(F.array(v), visit, stop) if lone_as_list else parse_reference(field(v, "reference"), rtype)
+    chosen = Extract.of(F.when(is_object(v), lone.pair).otherwise(listed.pair))
+    return Extract(
+        F.when(is_object(v) | is_array(v), chosen.value),
+        F.when(is_absent(v), _null()).when(~is_object(v) & ~is_array(v), fail(BAD_SHAPE)).otherwise(chosen.error),
+    )
 
 
 # --------------------------------------------------------------------------

@@ -10,11 +10,18 @@ turns them into exactly the expressions the functions would have built.
 ``isNull``, ``cast``, ``alias``, field access); the module functions mirror
 their namesakes in ``pyspark.sql.functions``. Higher-order functions take
 Python callables, as there, and render them as SQL lambdas.
+
+Long expressions that apply to many values, such as "the trimmed text of this
+field", are not written out for each. :func:`each` gathers the values that occur
+in the same lambda (or in one :func:`scoped` expression) into an array, over which
+the expression stands once. Equal values are evaluated once.
 """
 
 from __future__ import annotations
 
 import itertools
+import re
+import threading
 from typing import Callable
 
 from pyspark.sql import Column
@@ -140,9 +147,76 @@ class Case(E):
         return Case(self.branches, value)
 
 
+class _Scope:
+    """What one lambda gathers: per level and name, the function and its arguments.
+
+    A value that uses other gathered ones stands a level above them.
+    """
+
+    def __init__(self):
+        self.number = next(_names)
+        self.levels: list[dict[str, tuple[Callable[[E], E] | None, list[str]]]] = []
+
+    def mark(self, name: str, fn: Callable[[E], E] | None, value: str) -> str:
+        level = max((int(m) + 1 for m in re.findall(rf"@{self.number}\.(\d+)\.", value)), default=0)
+        if level == len(self.levels):
+            self.levels.append({})
+        _, arguments = self.levels[level].setdefault(name, (fn, []))
+        if value not in arguments:
+            arguments.append(value)
+        return f"@{self.number}.{level}.{list(self.levels[level]).index(name)}.{arguments.index(value)}@"
+
+
+_open = threading.local()
+
+
+def scoped(build: Callable[[], E]) -> E:
+    """What ``build`` returns, with the values gathered meanwhile evaluated before it."""
+    scopes = _open.__dict__.setdefault("scopes", [])
+    scopes.append(scope := _Scope())
+    try:
+        body = _sql(build())
+    finally:
+        scopes.pop()
+    for level in reversed(range(len(scope.levels))):
+        name, fields, found = f"x{next(_names)}", [], {}
+        for i, (fn, arguments) in enumerate(scope.levels[level].values()):
+            if fn is not None and len(arguments) > 1:
+                fields.append(E(f"transform(array({', '.join(arguments)}), {_lambda(fn)})", f"f{i}"))
+                found |= {(i, j): f"get({name}.f{i}, {j})" for j in range(len(arguments))}
+                continue
+            for j, argument in enumerate(arguments):
+                only = argument if fn is None else scoped(lambda: fn(E(argument))).sql
+                if body.count(f"@{scope.number}.{level}.{i}.{j}@") > 1:
+                    fields.append(E(only, f"f{i}_{j}"))
+                    only = f"{name}.f{i}_{j}"
+                found[i, j] = only
+        body = re.sub(rf"@{scope.number}\.{level}\.(\d+)\.(\d+)@", lambda m: found[int(m[1]), int(m[2])], body)
+        if fields:
+            body = f"get(transform(array({struct(*fields).sql}), {name} -> {body}), 0)"
+    return E(body)
+
+
+def each(name: str, fn: Callable[[E], E], value: E) -> E:
+    """``fn(value)``; within a lambda, ``fn`` is written once for all values that come under the same name."""
+    scopes = _open.__dict__.get("scopes")
+    return E(scopes[-1].mark(name, fn, value.sql)) if scopes else scoped(lambda: fn(value))
+
+
+def shared(value: E) -> E:
+    """``value``, evaluated once however often the result is used."""
+    scopes = _open.__dict__.get("scopes")
+    return E(scopes[-1].mark("", None, value.sql)) if scopes else value
+
+
+def in_lambda() -> bool:
+    """Whether values are being gathered."""
+    return bool(_open.__dict__.get("scopes"))
+
+
 def _lambda(fn: Callable[[E], E]) -> str:
     name = f"x{next(_names)}"
-    return f"{name} -> {_sql(fn(E(name)))}"
+    return f"{name} -> {scoped(lambda: fn(E(name))).sql}"
 
 
 def _call(name: str, *args) -> E:
@@ -196,7 +270,13 @@ def filter(arr, fn: Callable[[E], E]) -> E:
     return E(f"filter({_sql(arr)}, {_lambda(fn)})")
 
 
+_PATH = re.compile(r"try_variant_get\((\(?[\w`.()]+), '(\$[^()]*)', 'variant'\)")
+
+
 def try_variant_get(v, path: str, data_type: str) -> E:
+    """A part of a variant; a part of a part is read by one longer path, without copying what lies between."""
+    if part := _PATH.fullmatch(v.sql):
+        return E(f"try_variant_get({part[1]}, '{part[2]}{_quote(path[1:])[1:]}, {_quote(data_type)})")
     return _call("try_variant_get", v, path, data_type)
 
 
@@ -267,4 +347,4 @@ def to_json(v) -> E:
 def repeated(start, rounds, fn: Callable[[E], E]) -> E:
     """``fn`` applied ``rounds`` times in a row, at least once."""
     name = f"x{next(_names)}"
-    return E(f"aggregate(sequence(1, {_sql(rounds)}), {_sql(start)}, ({name}, {name}r) -> {_sql(fn(E(name)))})")
+    return E(f"aggregate(sequence(1, {_sql(rounds)}), {_sql(start)}, ({name}, {name}r) -> {scoped(lambda: fn(E(name))).sql})")

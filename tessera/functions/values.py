@@ -91,12 +91,16 @@ def list_items(x: Column) -> Column:
 
 
 def is_string(x: Column) -> Column:
-    return F.coalesce(vtype(x) == F.lit("STRING"), F.lit(False))
+    return F.try_variant_get(x, "$", "binary").isNotNull()
 
 
 def raw_string(x: Column) -> Column:
-    """The text of a JSON string value, unmodified; NULL for other types."""
-    return F.when(is_string(x), F.try_variant_get(x, "$", "string"))
+    """The text of a JSON string value, unmodified; NULL for other types.
+
+    Of all JSON values, only strings convert to bytes. Asking for the type's name
+    instead would describe everything that a list or object holds.
+    """
+    return F.try_variant_get(x, "$", "binary").cast("string")
 
 
 def first_of(arr: Column, fn) -> Column:
@@ -132,12 +136,8 @@ def plain_text(x: Column) -> Column:
 
 
 def text(x: Column) -> Column:
-    """First non-blank trimmed string in ``x`` itself or, for a list, its items.
-
-    ``x`` is expected to be a field path or a lambda variable, cheap to repeat.
-    """
-    return F.when(is_string(x), blank_to_null(F.try_variant_get(x, "$", "string"))).when(
-        is_array(x), first_of(list_items(x), plain_text))
+    """First non-blank trimmed string in ``x`` itself or, for a list, its items."""
+    return F.each("text", lambda v: F.coalesce(plain_text(v), F.when(is_array(v), first_of(list_items(v), plain_text))), x)
 
 
 # --------------------------------------------------------------------------
@@ -231,9 +231,23 @@ def number_text(x: Column) -> Column:
     return let(typed(x), render)
 
 
+def plain_number(x: Column) -> Column:
+    """:func:`number_text` of integers and of decimals with few digits, by compiled expressions; NULL for the rest."""
+    kind, digits = vtype(x), F.try_variant_get(x, "$", "string")
+    return F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), digits).when(
+        kind.startswith("DECIMAL"), F.when(digits.rlike(r"^-?[0-9]{1,9}\.[0-9]{0,3}[1-9]$"), digits).when(
+            digits.rlike("^-?[1-9][0-9]{0,8}$"), F.concat(digits, F.lit(".0"))))
+
+
+def plain_scalar(x: Column) -> Column:
+    """A text or a common number, by compiled expressions; NULL for the rest."""
+    return F.coalesce(plain_text(x), plain_number(x))
+
+
 def scalar_text(x: Column) -> Column:
     """First usable scalar as text: trimmed strings and numbers; lists searched in order."""
     def single(v: Column) -> Column:
-        return F.when(is_string(v), blank_to_null(F.try_variant_get(v, "$", "string"))).otherwise(number_text(v))
+        return F.when(is_string(v), plain_text(v)).otherwise(F.coalesce(plain_number(v), number_text(v)))
 
-    return F.when(is_array(x), first_of(list_items(x), single)).otherwise(single(x))
+    return F.each("scalar_text", lambda v: F.coalesce(plain_scalar(v), F.when(
+        is_array(v), first_of(list_items(v), single)).otherwise(number_text(v))), x)

@@ -24,9 +24,11 @@ from tessera.functions.nested import (
     MISSING_ID,
     WRONG_RESOURCE_TYPE,
     Extract,
+    closed,
     concept,
     concept_list,
     fail,
+    first_coding,
     first_ref,
     identifier_pick,
     mapping_text,
@@ -35,6 +37,7 @@ from tessera.functions.nested import (
     required_ref,
     strict_list,
     strict_object,
+    usually,
     walk,
 )
 from tessera.functions.values import (
@@ -44,6 +47,7 @@ from tessera.functions.values import (
     is_absent,
     is_array,
     is_object,
+    plain_scalar,
     plain_text,
     raw_string,
     scalar_text,
@@ -88,6 +92,11 @@ def path(x: Column, *keys: str) -> Column:
     return x
 
 
+def item_path(x: Column, *keys: str | int) -> Column:
+    """The value at ``keys`` in a list's first item; numbers are places in lists."""
+    return F.try_variant_get(x, "$[0]" + "".join(f"[{k}]" if isinstance(k, int) else f"['{k}']" for k in keys), "variant")
+
+
 def T(x: Column) -> Extract:
     """Trimmed text; a list gives its first non-blank item."""
     return ok(text(x))
@@ -138,6 +147,7 @@ def loose_text(x: Column, key: str) -> Extract:
     return Extract(F.when(error.isNull(), value), error)
 
 
+@closed
 def walk_list(x: Column, visit: Callable[[Column], Extract], lone_object: bool = False) -> Extract:
     """Per-column walk of ``x[!]`` (or ``x[~]``): every visited item must be an
     object, and the first item with a value or an error decides."""
@@ -197,6 +207,7 @@ def lab_priority(ext: Column) -> Extract:
     return Extract(F.when(error.isNull(), value), error)
 
 
+@closed
 def dilution(ext: Column, key: str, numeric: bool) -> Extract:
     """A value of the first dilution-details extension item."""
 
@@ -230,6 +241,13 @@ def _dosage_frequency(instruction: Column) -> Extract:
     return Extract(inner.value, F.coalesce(err, inner.error))
 
 
+def _route_and_frequency(dosage: Column) -> list[tuple[str, Extract]]:
+    return [
+        ("route_code", usually(first_coding(item_path(dosage, "route"), "code"), walk_list(dosage, _dosage_route))),
+        ("frequency_code", usually(first_coding(item_path(dosage, "timing", "code"), "code"), walk_list(dosage, _dosage_frequency))),
+    ]
+
+
 def _dose_quantity(instruction: Column, key: str) -> Extract:
     """First usable ``doseAndRate[!].doseQuantity!.<key>`` (numbers as text)."""
     dar = field(instruction, "doseAndRate")
@@ -417,11 +435,10 @@ def medication_request(r: Column) -> Mapping:
         ("identifier", ok(identifier_pick(field(r, "identifier"), "medication-request", fallback=True))),
         ("validity_start", Extract(text(field(validity, "start")), validity_err)),
         ("validity_end", Extract(text(field(validity, "end")), validity_err)),
-        ("dosage_text", walk_list(dosage, lambda i: T(field(i, "text")))),
-        ("route_code", walk_list(dosage, _dosage_route)),
-        ("frequency_code", walk_list(dosage, _dosage_frequency)),
-        ("dose_value", walk_list(dosage, lambda i: _dose_quantity(i, "value"))),
-        ("dose_unit", walk_list(dosage, lambda i: _dose_quantity(i, "unit"))),
+        ("dosage_text", usually(plain_text(item_path(dosage, "text")), walk_list(dosage, lambda i: T(field(i, "text"))))),
+        *_route_and_frequency(dosage),
+        *((f"dose_{key}", usually(plain_scalar(item_path(dosage, "doseAndRate", 0, "doseQuantity", key)),
+                                  walk_list(dosage, lambda i, key=key: _dose_quantity(i, key)))) for key in ("value", "unit")),
     ])
 
 
@@ -501,7 +518,8 @@ def _range_bound(r: Column, bound: str, key: str) -> Extract:
         b = field(item, bound)
         return Extract(scalar_text(field(b, key)), strict_object(b))
 
-    return walk_list(field(r, "referenceRange"), visit, lone_object=True)
+    ranges = field(r, "referenceRange")
+    return usually(plain_scalar(item_path(ranges, bound, key)), walk_list(ranges, visit, lone_object=True))
 
 
 def observation_labevents(r: Column) -> Mapping:
@@ -682,8 +700,7 @@ def medication_dispense(r: Column) -> Mapping:
         ("status", T(field(r, "status"))),
         ("identifier", identifier(r)),
         ("medication_code", codes(field(r, "medicationCodeableConcept"), "code")),
-        ("route_code", walk_list(dosage, _dosage_route)),
-        ("frequency_code", walk_list(dosage, _dosage_frequency)),
+        *_route_and_frequency(dosage),
     ])
 
 

@@ -5,9 +5,8 @@ non-blank line: the line's location, its feed, the first error (NULL when the
 line is accepted), one struct column per target table holding the flattened
 row, and one array column per child table holding the child items.
 
-Each line is parsed once. The flattened row is emitted through a generator
-(``inline``) so that later filters on ``error`` cannot be pushed below it and
-re-run the parse in the filter.
+Each line is parsed once, in a projection of its own that the optimizer neither
+merges with later ones nor repeats in filters.
 """
 
 from __future__ import annotations
@@ -58,28 +57,29 @@ def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     a struct column named after its table (NULL unless the line is an accepted
     record of that feed) and an array column per child table.
 
-    Two projections separated by generators: the first parses the line once and
-    evaluates every column's value and error once; the second only picks
+    Three projections that stay apart: the first parses the line, the second
+    evaluates every column's value and error once, and the last only picks
     fields, so the first error and the row are assembled without recomputing
     any extraction.
     """
     names = [f.name for f in feeds]
     lines = spread(lines)
+    # The optimizer repeats no expression that depends on the partition, and moves no filter below it.
+    once = F.spark_partition_id() >= 0
     stripped = strip_lines(lines).withColumn("feed", feed_of(F.col("source_file")))
     stripped = stripped.filter(F.col("feed").isin(names))
     value, parse_error = parse_json(F.col("content"))
     parsed = stripped.select("source_file", "line_number", "feed", "content",
-                             value.alias("_resource"), parse_error.alias("_parse_error"))
-    parsed = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+                             F.when(once, value).alias("_resource"), parse_error.alias("_parse_error"))
     feed_col = F.col("feed")
 
     extracted = [F.col(c) for c in ("source_file", "line_number", "feed", "content", "_parse_error")]
     layouts = []
     for j, feed in enumerate(feeds):
         mapping, parts = _extraction(feed)
-        extracted.append(F.when(feed_col == F.lit(feed.name), parts).alias(f"_f{j}"))
+        extracted.append(F.when(once & (feed_col == F.lit(feed.name)), parts).alias(f"_f{j}"))
         layouts.append((feed, mapping))
-    staged = parsed.select(F.inline(F.array(F.struct(*extracted))))
+    staged = parsed.select(*extracted)
 
     error_cases = None
     outputs: list[F.Column] = []
@@ -126,7 +126,7 @@ def _extraction(feed: Feed):
         parts = [pair(idx.value, env_error).alias("id")]
         parts += [e.pair.alias(name) for name, e in mapping.columns]
         parts += [sql.struct(c.items.alias("v"), c.error.alias("e")).alias(c.table) for c in mapping.children]
-        _EXTRACTIONS[key] = (mapping, F.struct(*[sql.column(p) for p in parts]))
+        _EXTRACTIONS[key] = (mapping, sql.column(sql.struct(*parts)))
     return _EXTRACTIONS[key]
 
 
