@@ -23,6 +23,7 @@ from tessera.session import configure, scratch_folder
 from tessera.sources import database
 from tessera.sources import lines as line_source
 from tessera.streaming import exports
+from tessera.streaming.tables import current_counts
 
 
 def _load(spark: SparkSession, folder: str) -> Load:
@@ -314,7 +315,7 @@ def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     work = scratch_folder(spark, "stream-ingest")
     exports.stream_exports(spark, _line_table_glob(folder), f"{work}/out", f"{work}/checkpoint")
-    return exports.load_from_stream(spark, f"{work}/out").table_row_counts()
+    return current_counts(spark, f"{work}/out").select("table_name", "rows")
 
 
 # -- analysis -------------------------------------------------------------------------

@@ -10,9 +10,8 @@ stops and restarts without holding any state in memory.
 
 * :func:`stream_feed_summary` keeps per-batch, per-feed counts; the current
   summary is their sum.
-* :func:`stream_ingest_exports` keeps the flattened lines; the 34 tables are
-  read from them with repair settled against all parent ids that have arrived
-  so far, so a child that arrived before its parent is not nulled for that.
+* :func:`stream_exports` sets rejected lines aside and keeps the 34 tables current
+  (:mod:`tessera.streaming.tables`); a link that arrives before its parent waits for it.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.flatten import flatten_feeds
+from tessera.operators.flatten import flatten_feeds, rejected_lines
 from tessera.plans.warehouse import Load
-from tessera.sources.lines import FEEDS, LINE_SCHEMA, LINE_TABLES, Feed, feed_of
+from tessera.sources.files import file_system
+from tessera.sources.lines import FEEDS, LINE_SCHEMA, LINE_TABLES, feed_of
+from tessera.streaming.tables import add_batch
 
 # Compressed input of one micro-batch.
 BATCH_BYTES = 10 << 30
@@ -81,9 +82,10 @@ def stream_feed_counts(spark: SparkSession, source: str, output: str, checkpoint
 def feed_summary_from_stream(spark: SparkSession, output: str) -> DataFrame:
     """The current summary: per-batch counts summed, all 29 feeds present."""
     feeds = spark.createDataFrame([(f.name,) for f in FEEDS], "feed string")
-    try:
+    fs, path = file_system(spark, f"{output}/counts")
+    if fs.exists(path):
         counts = spark.read.parquet(f"{output}/counts")
-    except Exception:  # nothing committed yet
+    else:  # nothing committed yet
         counts = spark.createDataFrame(
             [], "feed string, records_read bigint, records_inserted bigint, skipped_records bigint")
     totals = counts.groupBy("feed").agg(*[
@@ -98,26 +100,14 @@ def stream_exports(spark: SparkSession, source: str, output: str, checkpoint: st
     """Start (or resume) the ingesting stream; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        feeds: dict[str, DataFrame] = {}
         for line_table, flat in _flatten_batch(batch):
-            flat.write.mode("overwrite").parquet(f"{output}/flat/{line_table}/batch={batch_id}")
+            path = f"{output}/flat/batch={batch_id}/{line_table}"
+            flat.write.mode("overwrite").parquet(path)
+            stored = spark.read.schema(flat.schema).parquet(path)
+            feeds |= {r.feed: stored for r in stored.select("feed").distinct().collect()}
+            rejected_lines(stored).write.mode("overwrite").parquet(f"{output}/rejects/line_table={line_table}/batch={batch_id}")
+        add_batch(spark, output, batch_id, feeds, Load(spark, lambda t: None, lambda feed: feeds[feed.name]).staged)
 
     stream = read_line_stream(spark, source, batch_bytes)
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
-
-
-def load_from_stream(spark: SparkSession, output: str) -> Load:
-    """The tables over every committed batch; repair sees all parents so far."""
-
-    def flat_of(line_table: str) -> DataFrame:
-        path = f"{output}/flat/{line_table}"
-        fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(fs_path):
-            return spark.read.parquet(path)
-        feeds = [f for f in FEEDS if f.line_table == line_table]
-        return flatten_feeds(spark.createDataFrame([], LINE_SCHEMA), feeds)
-
-    def flat_source(feed: Feed) -> DataFrame:
-        return flat_of(feed.line_table).filter(F.col("feed") == feed.name)
-
-    return Load(spark, lambda t: None, flat_source)
