@@ -34,6 +34,16 @@ def _spelled(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.getField("kind"), s.getField("start"), s.getField("end"))), ",")
 
 
+def _in_order(spans: Column) -> Column:
+    """Spans by start, then by kind as :data:`identifiers.FORMS` lists them; learned ones come last."""
+    def placed(span: Column) -> Column:
+        known = F.array_position(F.array(*map(F.lit, identifiers.FORMS)), span["kind"])
+        return F.struct(span["start"].alias("start"), F.when(known > 0, known).otherwise(len(identifiers.FORMS) + 1).alias("rank"),
+                        span["end"].alias("end"), span["kind"].alias("kind"))
+
+    return F.array_sort(F.transform(spans, placed))
+
+
 def _is_kind(kind: str):
     return lambda span: span.getField("kind") == kind
 
@@ -43,7 +53,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = identifiers.find_identifiers(_table(spark, folder, "documents"))
     counts = [F.size(F.filter("by_form", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in identifiers.FORMS]
     return found.select("doc_id", *counts, F.sha2(_spelled(F.col("by_form")).cast("binary"), 256).alias("base_sha256"),
-                        _spelled(F.array_sort(F.concat("by_form", "learned"))).alias("spans"))
+                        _spelled(_in_order(F.concat("by_form", "learned"))).alias("spans"))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
+import hashlib
 import random
 import re
 
+from tessera.llm.jobs import find_personal_data
 from tessera.llm.identifiers import find_identifiers
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -49,3 +51,11 @@ def test_repeated_and_missing_ids_and_no_rows(frame):
     docs = frame([(1, "a@b.c"), (1, "no"), (None, "1.1.1.1"), (None, None)])
     assert sorted(len(r.by_form) for r in find_identifiers(docs).collect()) == [0, 0, 1, 1]
     assert find_identifiers(docs.filter("false")).collect() == []
+
+
+def test_spans_that_start_together_keep_the_order_of_kinds(spark, frame, tmp_path):
+    # An invented address that starts with the digits of a test card.
+    frame(["mail 4111111111111111@x.com now", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in find_personal_data(spark, str(tmp_path)).collect()}
+    assert rows[0].spans == "email:5:27,card:5:21" and (rows[0].n_email, rows[0].n_card, rows[0].n_ip) == (1, 1, 0)
+    assert rows[0].base_sha256 == hashlib.sha256(rows[0].spans.encode()).hexdigest() and rows[1].spans == ""

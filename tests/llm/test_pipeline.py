@@ -45,3 +45,9 @@ def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark, frame,
     docs = frame([(1, leak), (1, clean), (None, leak), (None, twin)])
     kept = corpus_pipeline.decontamination(spark, docs, str(tmp_path)).collect()
     assert sorted((r.doc_id or 9, r.text) for r in kept) == [(1, clean), (9, twin)]
+
+
+def test_a_column_named_key_keeps_its_values(spark, frame):
+    docs = frame([_prose(1, 200), _prose(1, 200), _prose(2, 200)])
+    kept = corpus_pipeline.near_dedup(spark, docs, "")
+    assert kept.schema == docs.schema and sorted((r.doc_id, r.key) for r in kept.collect()) == [(0, "k"), (2, "k")]
