@@ -22,9 +22,14 @@ from tessera.llm.simhash import near_duplicates
 from tessera.session import scratch_folder
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``key``: its id and a digest of its text, so that rows without an id of their own differ; no id comes last."""
-    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5(utf8()).alias("digest")))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key, and the key's name, which no other column has.
+
+    The key is the id and a digest of the text, so that rows without an id of
+    their own differ; no id comes last.
+    """
+    name = "key" + "_" * max(map(len, docs.columns))
+    return docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5(utf8()).alias("digest"))), name
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,16 +48,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; missing ids come last."""
-    keyed = _keyed(docs)
-    others = near_duplicates(keyed, id_column="key").filter("key > component_id").select("key").distinct()
-    return keyed.join(others, "key", "left_anti").dropDuplicates(["key"]).select(docs.columns)
+    keyed, key = _keyed(docs)
+    others = near_duplicates(keyed, id_column=key).filter(F.col(key) > F.col("component_id")).select(key).distinct()
+    return keyed.join(others, key, "left_anti").dropDuplicates([key]).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
-    keyed = _keyed(docs)
-    hits = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="key")
-    return keyed.join(hits.filter(jobs.contaminated()).select("key").distinct(), "key", "left_anti").select(docs.columns)
+    keyed, key = _keyed(docs)
+    hits = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=key)
+    return keyed.join(hits.filter(jobs.contaminated()).select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def sentencepiece(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def spread(lines: DataFrame) -> DataFrame:
 def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Flatten raw lines of ``feeds`` (other files are ignored).
 
-    Columns: ``source_file, line_number, feed, content, error`` then, per feed,
+    Columns: ``source_file, line_number, feed, content`` (of rejected lines), ``error`` then, per feed,
     a struct column named after its table (NULL unless the line is an accepted
     record of that feed) and an array column per child table.
 
@@ -107,9 +107,9 @@ def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         for c in mapping.children:
             outputs.append(F.when(accepted, _child_items(s[c.table]["v"], c)).alias(c.table))
 
-    return staged.select(
-        "source_file", "line_number", "feed", "content", error_cases.alias("error"), *outputs,
-    )
+    # Only rejected lines need their text.
+    content = F.when(error_cases.isNotNull(), F.col("content")).alias("content")
+    return staged.select("source_file", "line_number", "feed", content, error_cases.alias("error"), *outputs)
 
 
 # Extraction expressions per feed, built once per Spark context: building them
