@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile
-from tessera.plans import analytics, mending, storage, studies
+from tessera.plans import analytics, mending, merging, storage, studies
 from tessera.plans.changes import resource_changes
+from tessera.plans.cohort import extract_cohort
 from tessera.plans.refresh import full_refresh as _full_refresh
 from tessera.plans.refresh import refresh_in_turn
 from tessera.plans.warehouse import Load, line_reader
@@ -283,6 +284,20 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     return resource_changes(Load.from_lines(spark, _earlier_lines(spark, folder)), new)
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a version from ``earlier_lines``, apply the line tables to it, and report what changed per table."""
+    configure(spark)
+    target = scratch_folder(spark, "warehouse")
+    merging.apply_export(spark, line_reader(spark, _earlier_lines(spark, folder)), target)
+    return merging.apply_export(spark, lambda t: line_source.read_line_tables(spark, folder, (t,)), target)
+
+
+def cohort_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tables of all patients with an ICU stay, and count their rows and the links cut."""
+    load = _load(spark, folder).prepare_all()
+    return extract_cohort(spark, load, load.table("encounter_icu").select("patient_id"), scratch_folder(spark, "cohort"))
+
+
 def load_relational_database(spark: SparkSession, folder: str) -> DataFrame:
     """Load the tables into an embedded database below the checkpoint folder.
 
@@ -396,3 +411,15 @@ def readmissions_within_30_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def antibiogram(spark: SparkSession, folder: str) -> DataFrame:
     return studies.antibiogram(_load(spark, folder))
+
+
+def icu_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.icu_hourly_series(_load(spark, folder))
+
+
+def medication_eras(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.medication_eras(_load(spark, folder))
+
+
+def code_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.code_catalog(_load(spark, folder))

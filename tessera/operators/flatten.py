@@ -11,7 +11,7 @@ merges with later ones nor repeats in filters.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
@@ -50,9 +50,13 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed], occurring: Collection[str] | None = None) -> DataFrame:
     """Flatten raw lines of ``feeds`` (other files are ignored).
 
+    ``occurring``, when known, names the feeds that have lines. The validation of
+    the others is left out, which otherwise takes most of the time of a small load;
+    their columns stay and are NULL.
+
     Columns: ``source_file, line_number, feed, content`` (of rejected lines), ``error`` then, per feed,
     a struct column named after its table (NULL unless the line is an accepted
     record of that feed) and an array column per child table.
@@ -75,13 +79,14 @@ def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     extracted = [F.col(c) for c in ("source_file", "line_number", "feed", "content", "_parse_error")]
     layouts = []
-    for j, feed in enumerate(feeds):
+    present = [f for f in feeds if occurring is None or f.name in occurring]
+    for j, feed in enumerate(present):
         mapping, parts = _extraction(feed)
         extracted.append(F.when(once & (feed_col == F.lit(feed.name)), parts).alias(f"_f{j}"))
         layouts.append((feed, mapping))
     staged = parsed.select(*extracted)
 
-    error_cases = None
+    error_cases = None if present else F.lit(None).cast("string")
     outputs: list[F.Column] = []
     for j, (feed, mapping) in enumerate(layouts):
         s = F.col(f"_f{j}")
@@ -107,11 +112,20 @@ def flatten_feeds(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         for c in mapping.children:
             outputs.append(F.when(accepted, _child_items(s[c.table]["v"], c)).alias(c.table))
 
+    for feed in feeds:
+        if feed not in present:
+            outputs.append(_no_value(feed.table, TABLE_BY_NAME[feed.table].column_names, "struct<{}>"))
+            outputs += [_no_value(c, _child_fields(c), "array<struct<{}>>") for c, (parent, _) in CHILD_LINKS.items() if parent == feed.name]
+
     # Only rejected lines need their text.
     content = F.when(error_cases.isNotNull(), F.col("content")).alias("content")
     return staged.select("source_file", "line_number", "feed", content, error_cases.alias("error"), *outputs)
 
 
+def _no_value(name: str, fields: Sequence[str], kind: str) -> F.Column:
+    return F.lit(None).cast(kind.format(",".join(f"{f}:string" for f in fields))).alias(name)
+
+
 # Extraction expressions per feed, built once per Spark context: building them
 # issues many JVM calls, and they only depend on the feed.
 _EXTRACTIONS: dict[tuple[int, str], tuple] = {}

@@ -2,8 +2,10 @@
 
 * :func:`nullify_orphans` sets well-formed links to missing parents to NULL,
   column by column, never dropping a row.
-* :func:`existing_references_report` / :func:`orphan_report` list, per repairable
-  link, the referenced ids that exist and those that do not (with row counts).
+* :func:`link_index` says of every linked id whether its parent exists. From it
+  :func:`existing_references` and :func:`orphan_report` list the ids of repairable
+  links that exist and those that do not, and :func:`foreign_key_violations` the
+  dangling ids of strict links, so each parent's keys are joined once for all.
 * :func:`foreign_key_violations`, :func:`duplicate_ids` and
   :func:`column_limit_violations` find what blocks a load from publishing.
 
@@ -15,7 +17,8 @@ to adaptive execution, which measures the parent side at run time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,6 @@ from tessera.plans.schema import TABLE_BY_NAME, TABLES
 
 TableGetter = Callable[[str], DataFrame]
 
-_LINK_COLUMNS = "table_name string, column_name string, missing_id string, rows bigint"
-
-
 def parent_keys(parent: DataFrame, column: str = "id") -> DataFrame:
     """Distinct non-NULL key values of a parent table, as column ``_key``."""
     return parent.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
@@ -35,6 +35,9 @@ def parent_keys(parent: DataFrame, column: str = "id") -> DataFrame:
 # Most dangling ids a repair broadcasts; a larger set is joined by shuffling.
 BROADCAST_MISSING_IDS = 1_000_000
 
+# Parts that the rows of one link value are dealt to when dangling ids are joined by shuffling.
+LINK_PARTS = 32
+
 
 def missing_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """Distinct non-NULL values of ``child.column`` absent from ``parent``'s ids.
@@ -57,7 +60,8 @@ def nullify_orphans(child: DataFrame, links: Mapping[str, DataFrame],
     of a column are found first; when there are at most ``broadcast_limit`` of
     them they are broadcast and the child is streamed past them without a
     shuffle (one key may carry a large share of the rows), otherwise the
-    child is joined to them by a shuffle. ``missing_counts`` and
+    child is joined to them by a shuffle that deals the rows of each value, and
+    those without a link, to ``LINK_PARTS`` parts. ``missing_counts`` and
     ``missing_ids`` (column ``_key``) may give a column's dangling ids and
     their number when already known.
     """
@@ -73,8 +77,12 @@ def nullify_orphans(child: DataFrame, links: Mapping[str, DataFrame],
         else:
             count = missing.limit(broadcast_limit + 1).count()
         if count <= broadcast_limit:
-            missing = F.broadcast(missing)
-        joined = out.join(missing, out[column] == missing[key], "left")
+            joined = out.join(F.broadcast(missing), F.col(column) == F.col(key), "left")
+        else:
+            part, parts = F.pmod(F.xxhash64(*columns), F.lit(LINK_PARTS)), F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))
+            missing = missing.select("*", F.explode(parts.cast("array<bigint>")).alias("_missing_part"))
+            joined = out.withColumn("_part", part).join(
+                missing, (F.col(column) == F.col(key)) & (F.col("_part") == F.col("_missing_part")), "left")
         out = joined.select(*[
             F.when(F.col(flag).isNull(), F.col(c)).alias(c) if c == column else F.col(c) for c in columns
         ])
@@ -90,77 +98,57 @@ def _union(frames: list[DataFrame], schema: str, spark) -> DataFrame:
     return out
 
 
-def links_with_policy(policy: str) -> list[tuple[str, str, str]]:
-    """(table, column, parent table) of every link with the given policy."""
-    return [
-        (t.name, c.name, c.references)
-        for t in TABLES
-        for c in t.columns
-        if c.references and c.policy == policy
-    ]
-
-
-def stacked_links(tables: TableGetter, policy: str) -> list[tuple[str, DataFrame]]:
-    """Per parent table, one stream ``table_name, column_name, value`` of the
-    non-NULL values of every link of ``policy`` that points at it.
+def stacked_links(tables: TableGetter, policies: Collection[str]) -> list[tuple[str, DataFrame]]:
+    """Per parent table, one stream ``policy, table_name, column_name, value`` of the
+    non-NULL values of every link of ``policies`` that points at it.
 
     Stacking the links lets each parent's key set be joined once, instead of
     once per link column.
     """
-    by_parent: dict[str, list[tuple[str, str]]] = {}
-    for t, c, p in links_with_policy(policy):
-        by_parent.setdefault(p, []).append((t, c))
-    out = []
-    for parent, links in by_parent.items():
-        frames = [
-            tables(t).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value"))
-            .filter(F.col("value").isNotNull())
-            for t, c in links
-        ]
-        stacked = frames[0]
-        for f in frames[1:]:
-            stacked = stacked.unionByName(f)
-        out.append((parent, stacked))
-    return out
+    by_parent: dict[str, list[DataFrame]] = {}
+    for t in TABLES:
+        for c in t.columns:
+            if c.references and c.policy in policies:
+                by_parent.setdefault(c.references, []).append(
+                    tables(t.name).select(F.lit(c.policy).alias("policy"), F.lit(t.name).alias("table_name"),
+                                          F.lit(c.name).alias("column_name"), F.col(c.name).alias("value"))
+                    .filter(F.col("value").isNotNull()))
+    return [(parent, reduce(DataFrame.unionAll, frames)) for parent, frames in by_parent.items()]
+
 
+def link_index(tables: TableGetter, policies: Collection[str] = ("repair", "strict")) -> DataFrame:
+    """``policy, table_name, column_name, value, rows, found`` for every distinct linked id.
 
-def _dangling_report(tables: TableGetter, policy: str, spark) -> DataFrame:
+    ``rows`` counts the rows with that link, and ``found`` says whether the parent
+    table has the id. Rows are counted before the join, so a hot id is one row in it.
+    """
     frames = []
-    for parent, stacked in stacked_links(tables, policy):
-        counts = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-        missing = counts.join(parent_keys(tables(parent)), counts["value"] == F.col("_key"), "left_anti")
-        frames.append(missing.select("table_name", "column_name", F.col("value").alias("missing_id"), "rows"))
-    return _union(frames, _LINK_COLUMNS, spark)
+    for parent, stacked in stacked_links(tables, policies):
+        counts = stacked.groupBy("policy", "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+        keys = parent_keys(tables(parent))
+        frames.append(counts.join(keys, counts["value"] == keys["_key"], "left").select(
+            *counts.columns, F.col("_key").isNotNull().alias("found")))
+    return reduce(DataFrame.unionAll, frames)
 
 
-def existing_references_report(staged: TableGetter, spark) -> DataFrame:
-    """``table_name, column_name, id`` for every repairable link, before repair."""
-    frames = []
-    for parent, stacked in stacked_links(staged, "repair"):
-        refs = stacked.distinct()
-        found = refs.join(parent_keys(staged(parent)), refs["value"] == F.col("_key"), "left_semi")
-        frames.append(found.select("table_name", "column_name", F.col("value").alias("id")))
-    return _union(frames, "table_name string, column_name string, id string", spark)
+def existing_references(index: DataFrame) -> DataFrame:
+    """``table_name, column_name, id`` of every repairable link to an existing parent."""
+    return index.filter("policy = 'repair' AND found").select("table_name", "column_name", F.col("value").alias("id"))
 
 
-def dangling_ids(staged: TableGetter, spark) -> DataFrame:
-    """``table_name, column_name, value``: every distinct dangling id of every
-    repairable link, each parent's keys joined once."""
-    frames = []
-    for parent, stacked in stacked_links(staged, "repair"):
-        values = stacked.distinct()
-        frames.append(values.join(parent_keys(staged(parent)), values["value"] == F.col("_key"), "left_anti"))
-    return _union(frames, "table_name string, column_name string, value string", spark)
+def _dangling(index: DataFrame, policy: str) -> DataFrame:
+    return index.filter((F.col("policy") == policy) & ~F.col("found")).select(
+        "table_name", "column_name", F.col("value").alias("missing_id"), "rows")
 
 
-def orphan_report(staged: TableGetter, spark) -> DataFrame:
+def orphan_report(index: DataFrame) -> DataFrame:
     """Links that repair sets to NULL: per table, column and missing id, the rows."""
-    return _dangling_report(staged, "repair", spark)
+    return _dangling(index, "repair")
 
 
-def foreign_key_violations(tables: TableGetter, spark) -> DataFrame:
+def foreign_key_violations(index: DataFrame) -> DataFrame:
     """Dangling non-NULL values of the strict links, with the rows carrying each."""
-    return _dangling_report(tables, "strict", spark)
+    return _dangling(index, "strict")
 
 
 def duplicate_ids(tables: TableGetter, spark) -> DataFrame:

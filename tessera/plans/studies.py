@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.plans.analytics import finite_number
+from tessera.plans.mending import latest_rows
+from tessera.plans.schema import TABLES
 from tessera.plans.warehouse import Load
+from tessera.sources.lines import FEED_BY_TABLE
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
@@ -115,7 +118,34 @@ def icu_first_day_measurements(load: Load) -> DataFrame:
     )
 
 
-MONTH = 30 * 86400 * 1_000_000  # 30 days in microseconds
+def icu_hourly_series(load: Load) -> DataFrame:
+    """Per ICU stay, item and unit: the mean charted number of every hour, from the first one to the stay's end.
+
+    Of several versions of a stay the last counts. Stays and values meet by
+    patient and calendar day. An hour without a number repeats the value before it.
+    """
+    load.prepare_tables(["encounter_icu", "observation_chartevents"])
+    stays = latest_rows(load.flat(FEED_BY_TABLE["encounter_icu"]), "encounter_icu", []).select(
+        F.col("id").alias("encounter_icu_id"), "patient_id", F.unix_micros(instant("start_date")).alias("start"),
+        F.unix_micros(instant("end_date")).alias("end")).filter("patient_id IS NOT NULL AND end > start")
+    stays = stays.select("*", F.expr(f"(end - start - 1) div {HOUR}").alias("last_hour"), F.explode(F.sequence(
+        F.floor(F.col("start") / (24 * HOUR)), F.floor((F.col("end") - 1) / (24 * HOUR)))).alias("day"))
+    values = load.table("observation_chartevents").select(
+        "patient_id", "observation_code", "value_unit", F.unix_micros(instant("effective_at")).alias("at"),
+        finite_number("value").alias("x")).filter("at IS NOT NULL AND x IS NOT NULL")
+    hours = values.withColumn("day", F.floor(F.col("at") / (24 * HOUR))).join(stays, ["patient_id", "day"]).filter(
+        "at >= start AND at < end").groupBy(
+        "encounter_icu_id", "observation_code", "value_unit", "last_hour", F.expr(f"(at - start) div {HOUR}").alias("first")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("value"))
+    series = Window.partitionBy("encounter_icu_id", "observation_code", "value_unit").orderBy("first")
+    until = F.coalesce(F.lead("first").over(series) - 1, F.col("last_hour"))
+    return hours.withColumn("until", until).select("*", F.explode(F.sequence("first", "until")).alias("hour")).select(
+        "encounter_icu_id", "observation_code", "value_unit", F.col("hour").cast("int").alias("hour"),
+        F.when(F.col("hour") == F.col("first"), F.col("n")).otherwise(0).alias("measurements"), "value")
+
+
+HOUR = 3600 * 1_000_000  # in microseconds
+MONTH = 30 * 24 * HOUR  # 30 days
 
 
 def readmissions_within_30_days(load: Load) -> DataFrame:
@@ -154,6 +184,57 @@ def readmissions_within_30_days(load: Load) -> DataFrame:
     )
 
 
+def medication_eras(load: Load) -> DataFrame:
+    """Per patient and drug, the periods of treatment: orders and administrations at most 30 days apart.
+
+    Exposures that start in the same 30 days always belong together, so they are
+    first gathered to one row; only these few rows are then put in order.
+    """
+    load.prepare_tables(["medication_request", "medication", "medication_administration", "medication_administration_icu"])
+    codes = load.table("medication").select(F.col("id").alias("medication_id"), F.col("code").alias("medication_code")).distinct()
+    start, end = F.unix_micros(instant("validity_start")), F.unix_micros(instant("validity_end"))
+    exposures = load.table("medication_request").join(codes, "medication_id").select(
+        "patient_id", "medication_code", start.alias("start"), F.greatest(start, end).alias("end"))
+    for table in ("medication_administration", "medication_administration_icu"):
+        at = F.unix_micros(instant("effective_at"))
+        exposures = exposures.unionAll(load.table(table).select("patient_id", "medication_code", at.alias("start"), at.alias("end")))
+    months = exposures.filter("patient_id IS NOT NULL AND medication_code IS NOT NULL AND start IS NOT NULL").groupBy(
+        "patient_id", "medication_code", F.floor(F.col("start") / MONTH).alias("month")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("patient_id", "medication_code").orderBy("month")
+    latest_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") - latest_end > MONTH, F.lit(False)).cast("int")
+    eras = months.withColumn("opens", opens).withColumn("era", F.sum("opens").over(in_order))
+    return eras.groupBy("patient_id", "medication_code", "era").agg(
+        F.timestamp_micros(F.min("start")).alias("start_at"), F.timestamp_micros(F.max("end")).alias("end_at"),
+        F.sum("n").alias("exposures")).drop("era")
+
+
+def code_catalog(load: Load) -> DataFrame:
+    """Every code of every code column, with its usual display text and how many rows have it.
+
+    Equal codes with equal text are counted on each task before the shuffle. Of
+    equally frequent texts the smallest is taken.
+    """
+    columns = {t.name: [c for c in t.column_names if c == "code" or c.endswith("_code")] for t in TABLES}
+    columns = {t: codes for t, codes in columns.items() if codes}
+    load.prepare_tables(list(columns))
+
+    def pairs(table: str) -> DataFrame:
+        rows = load.table(table)
+        displays = {c: [d for d in (f"{c}_display", f"{c.removesuffix('_code')}_display") if d in rows.columns] for c in columns[table]}
+        return rows.select(F.inline(F.array(*(
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("code"),
+                     (F.col(displays[c][0]) if displays[c] else F.lit(None).cast("string")).alias("display"))
+            for c in columns[table])))).filter("code IS NOT NULL")
+
+    key = ["table_name", "column_name", "code"]
+    counts = reduce(DataFrame.unionAll, map(pairs, columns)).groupBy(*key, "display").agg(F.count(F.lit(1)).alias("n"))
+    usual = F.min(F.when(F.col("display").isNotNull(), F.struct(-F.col("n"), "display")))["display"]
+    return counts.groupBy(*key).agg(
+        usual.alias("display"), F.count("display").alias("displays"), F.sum("n").alias("rows"))
+
+
 def antibiogram(load: Load) -> DataFrame:
     """Per organism and antibiotic: results, patients and how many were susceptible, intermediate or resistant."""
     load.prepare_tables(["observation_micro_org", "observation_micro_susc"])

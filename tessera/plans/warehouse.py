@@ -70,6 +70,7 @@ class Load:
         self._flat: dict[str, DataFrame] = {}
         self._flat_tables: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
+        self._links: DataFrame | None = None
         self._dangling: tuple[DataFrame, dict[tuple[str, str], int]] | None = None
         self._staged_tables: set[str] = set()
         self._staged_schemas: dict[str, T.StructType] = {}
@@ -167,7 +168,10 @@ class Load:
         with lock:
             if line_table not in self._staged_tables:
                 feeds = [f for f in FEEDS if f.line_table == line_table]
-                flat = flatten_feeds(self._lines(line_table), feeds)
+                lines = self._lines(line_table)
+                # At most one name per feed; reads only the column of file names.
+                names = {r[0] for r in lines.select(feed_of(F.col("source_file"))).distinct().collect()}
+                flat = flatten_feeds(lines, feeds, names)
                 flat.write.mode("overwrite").partitionBy("feed").parquet(path)
                 # Kept so that a line table without lines reads back empty.
                 self._staged_schemas[line_table] = flat.schema
@@ -216,25 +220,37 @@ class Load:
                         staged, links,
                         missing_counts={c: counts.get((table, c), 0) for c in links},
                         missing_ids={c: ids.filter((F.col("table_name") == table) & (F.col("column_name") == c))
-                                     .select(F.col("value").alias("_key")) for c in links},
+                                     .select(F.col("missing_id").alias("_key")) for c in links},
                     )
             self._tables[table] = staged
         return self._tables[table]
 
+    def link_index(self) -> DataFrame:
+        """Every linked id before repair, and whether its parent exists (see
+        :func:`tessera.operators.integrity.link_index`).
+
+        With a staging folder it is found once per load and stored there;
+        repair and all link reports read it.
+        """
+        self.prepare_all()
+        if self._links is None:
+            links = integrity.link_index(self.staged)
+            if self._stage_root is not None:
+                path = f"{self._stage_root}/_links"
+                links.write.mode("overwrite").partitionBy("policy", "found").parquet(path)
+                links = self.spark.read.schema(links.schema).parquet(path)
+            self._links = links
+        return self._links
+
     def _dangling_ids(self):
         """Dangling ids of every repairable link and their counts, found once.
 
         Only available once every feed is prepared (before that a table's
-        repair finds its own). The ids are few; they are written below the
-        staging folder, so each table's repair broadcasts a slice of a small
-        Parquet table instead of recomputing it.
+        repair finds its own). Each table's repair reads its slice of the
+        stored links instead of recomputing it.
         """
         if self._dangling is None and len(self._flat) >= len(FEEDS):
-            ids = integrity.dangling_ids(self.staged, self.spark)
-            if self._stage_root is not None:
-                path = f"{self._stage_root}/_dangling_ids"
-                ids.write.mode("overwrite").parquet(path)
-                ids = self.spark.read.parquet(path)
+            ids = integrity.orphan_report(self.link_index())
             counts = {(r.table_name, r.column_name): r.n for r in
                       ids.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
             self._dangling = (ids, counts)
@@ -301,18 +317,15 @@ class Load:
     # -- integrity ----------------------------------------------------------
 
     def existing_references(self) -> DataFrame:
-        self.prepare(list(FEEDS))
-        return integrity.existing_references_report(self.staged, self.spark)
+        return integrity.existing_references(self.link_index())
 
     def orphan_report(self) -> DataFrame:
-        self.prepare(list(FEEDS))
-        return integrity.orphan_report(self.staged, self.spark)
+        return integrity.orphan_report(self.link_index())
 
     def foreign_key_violations(self) -> DataFrame:
         """Strict links are never repaired and repair never changes an id, so
         the check reads the tables before repair."""
-        self.prepare(list(FEEDS))
-        return integrity.foreign_key_violations(self.staged, self.spark)
+        return integrity.foreign_key_violations(self.link_index())
 
     def duplicate_ids(self) -> DataFrame:
         self.prepare(list(FEEDS))

@@ -25,6 +25,13 @@ class Tables:
         rows = [tuple(r.get(c) for c in columns) for r in self.rows.get(name, [])]
         return self.spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
 
+    def flat(self, feed):
+        """The rows of a feed's main table as accepted lines of one file, in the order given."""
+        columns = TABLE_BY_NAME[feed.table].column_names
+        rows = [("f", i, None, tuple(r.get(c) for c in columns)) for i, r in enumerate(self.rows.get(feed.table, []))]
+        fields = ",".join(f"{c}:string" for c in columns)
+        return self.spark.createDataFrame(rows, f"source_file string, line_number bigint, error string, {feed.table} struct<{fields}>")
+
 
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)

@@ -1,4 +1,6 @@
 """Link repair and the publication checks on small literal tables."""
+from pyspark.sql import functions as F
+
 from tessera.operators import integrity
 
 from made_tables import Tables, sorted_rows
@@ -18,15 +20,28 @@ def test_nullify_orphans_each_column_alone(spark):
     assert sorted(tuple(r) for r in again.collect()) == rows
 
 
+def test_hot_dangling_id_is_spread_when_ids_are_shuffled(spark):
+    """Above the broadcast limit, the rows of one dangling id and those without a link meet in many parts."""
+    rows = [(f"c{i}", ["gone", None, "p1"][i % 3]) for i in range(3000)]
+    child = spark.createDataFrame(rows, "id string, patient_id string")
+    patients = spark.createDataFrame([("p1",)], "id string")
+    out = integrity.nullify_orphans(child, {"patient_id": patients}, broadcast_limit=0)
+    assert sorted_rows(out) == sorted(((i, p if p == "p1" else None) for i, p in rows), key=repr)
+    part = F.pmod(F.xxhash64("id", "patient_id"), F.lit(integrity.LINK_PARTS))
+    sizes = [r["count"] for r in child.filter("patient_id = 'gone'").groupBy(part).count().collect()]
+    assert len(sizes) == integrity.LINK_PARTS and max(sizes) < 3 * 1000 / integrity.LINK_PARTS
+
+
 def test_links_are_reported_by_policy(spark):
     """A much repeated id counts all its rows; strict links are no part of the repair reports, nor the other way."""
     tables = Tables(
         spark, organization=[{"id": "o1"}], patient=[{"id": "p1"}, {"id": "p1"}, {"id": "p2", "managing_organization_id": "gone"}],
         specimen=[*[{"id": "s", "patient_id": "hot"}] * 50, {"id": "s", "patient_id": "p1"}, {"id": "s", "patient_id": "p1"}, {"id": "s"}],
         encounter=[{"id": "e", "patient_id": "lost", "organization_id": "o1"}] * 2).table
-    assert sorted_rows(integrity.existing_references_report(tables, spark)) == [("specimen", "patient_id", "p1")]
-    assert sorted_rows(integrity.orphan_report(tables, spark)) == [("specimen", "patient_id", "hot", 50)]
-    assert sorted_rows(integrity.foreign_key_violations(tables, spark)) == [
+    index = integrity.link_index(tables)
+    assert sorted_rows(integrity.existing_references(index)) == [("specimen", "patient_id", "p1")]
+    assert sorted_rows(integrity.orphan_report(index)) == [("specimen", "patient_id", "hot", 50)]
+    assert sorted_rows(integrity.foreign_key_violations(index)) == [
         ("encounter", "patient_id", "lost", 2), ("patient", "managing_organization_id", "gone", 1)]
 
 

@@ -1,4 +1,7 @@
 """Clinical studies and version changes over small hand-made tables, with results stated by hand."""
+from datetime import datetime, timedelta
+import random
+
 from pyspark.sql import functions as F
 
 from tessera.plans import studies
@@ -116,3 +119,67 @@ def test_changes_compare_rows_and_child_rows_as_sets(spark):
         ("encounter", "e", "changed"), ("organization", "Gone", "added"), ("organization", "gone", "removed"),
         ("organization", "named", "changed")]
     assert resource_changes(new, new).count() == 0
+
+
+def test_hourly_series_is_gapless_up_to_the_end_of_the_last_version(spark):
+    stay = {"id": "i1", "patient_id": "p", "start_date": "2020-01-01T22:30:00"}
+    value = {"patient_id": "p", "observation_code": "hr"}
+    load = Tables(
+        spark,
+        encounter_icu=[dict(stay, end_date="2020-03-01"), dict(stay, end_date="2020-01-02T02:30:00"),
+                       {"id": "i2", "patient_id": "p", "start_date": "2020-01-02", "end_date": "2020-01-02"},
+                       {"id": "i3", "patient_id": "p", "start_date": "2020-01-02"}],
+        observation_chartevents=[
+            dict(value, effective_at="2020-01-01T23:30:00", value="60"), dict(value, effective_at="2020-01-01T23:30:00", value="60"),
+            dict(value, effective_at="2020-01-02T00:29:59.999999", value="90"),
+            dict(value, effective_at="2020-01-02T01:30:00", value="10"), dict(value, effective_at="2020-01-02T02:30:00", value="999"),
+            dict(value, effective_at="2020-01-01T22:29:59", value="999"), dict(value, effective_at="2020-01-01T22:30:00", value="high"),
+            dict(value, effective_at="2020-01-01T22:30:00", value="5", value_unit="bpm")])
+    assert sorted_rows(studies.icu_hourly_series(load)) == sorted([
+        ("i1", "hr", None, 1, 3, 70.0), ("i1", "hr", None, 2, 0, 70.0), ("i1", "hr", None, 3, 1, 10.0),
+        ("i1", "hr", "bpm", 0, 1, 5.0), *(("i1", "hr", "bpm", h, 0, 5.0) for h in (1, 2, 3))], key=repr)
+
+
+def test_eras_match_a_walk_through_all_exposures(spark):
+    random.seed(5)
+    day, first = timedelta(days=1), datetime(2020, 1, 1)
+    exposures, rows = {}, {"medication_request": [], "medication_administration": [], "medication_administration_icu": []}
+    for i in range(300):
+        patient, drug = random.choice("pqr"), random.choice("AB")
+        start = first + random.randrange(3000) * day
+        end = start + random.choice([-5, 0, 1, 40, 100]) * day
+        table = random.choice(list(rows))
+        if table == "medication_request":
+            rows[table].append({"patient_id": patient, "medication_id": f"m{drug}", "validity_start": f"{start:%Y-%m-%d}",
+                                "validity_end": f"{end:%Y-%m-%d}" if i % 3 else None})
+            end = max(start, end) if i % 3 else start
+        else:
+            rows[table].append({"patient_id": patient, "medication_code": drug, "effective_at": f"{start:%Y-%m-%dT%H:%M:%S}"})
+            end = start
+        exposures.setdefault((patient, drug), []).append((start, end))
+    rows["medication_request"] += [{"patient_id": "p", "medication_id": "mA"}, {"medication_id": "mA", "validity_start": "2020-01-01"}]
+    medication = [{"id": "mA", "code": "A"}, {"id": "mA", "code": "A"}, {"id": "mB", "code": "B"}, {"id": "mC"}]
+
+    expected = []
+    for key, spans in exposures.items():
+        eras = []
+        for start, end in sorted(spans):
+            if eras and start <= eras[-1][1] + 30 * day:
+                eras[-1] = (eras[-1][0], max(end, eras[-1][1]), eras[-1][2] + 1)
+            else:
+                eras.append((start, end, 1))
+        expected += [(*key, *era) for era in eras]
+    got = studies.medication_eras(Tables(spark, medication=medication, **rows))
+    assert sorted_rows(got) == sorted(expected, key=repr)
+
+
+def test_catalog_takes_the_most_frequent_display(spark):
+    def lab(code, display, value_code=None):
+        return {"observation_code": code, "observation_code_display": display, "value_code": value_code, "category_display": "lost"}
+
+    load = Tables(spark, medication=[{"code": "x", "name": "no display"}], observation_labevents=[
+        lab("a", "Zinc"), lab("a", "Zinc"), lab("a", "Iron"), lab("a", None), lab("b", "two"), lab("b", "Two"), lab("c", None, "mg"), lab(None, "z")])
+    assert sorted_rows(studies.code_catalog(load)) == [
+        ("medication", "code", "x", None, 0, 1), ("observation_labevents", "observation_code", "a", "Zinc", 2, 4),
+        ("observation_labevents", "observation_code", "b", "Two", 2, 2), ("observation_labevents", "observation_code", "c", None, 0, 1),
+        ("observation_labevents", "value_code", "mg", None, 0, 1)]
