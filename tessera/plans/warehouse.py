@@ -72,8 +72,7 @@ class Load:
         self._tables: dict[str, DataFrame] = {}
         self._links: DataFrame | None = None
         self._dangling: tuple[DataFrame, dict[tuple[str, str], int]] | None = None
-        self._staged_tables: set[str] = set()
-        self._staged_schemas: dict[str, T.StructType] = {}
+        self._staged: dict[str, tuple[str, T.StructType]] = {}  # folder and schema by feed
         self._table_locks: dict[str, threading.Lock] = {}
         self._lock = threading.Lock()
 
@@ -121,18 +120,17 @@ class Load:
         """Flatten (and stage) several feeds at once.
 
         With staging, each line table holding one of the feeds is flattened
-        in one pass for all its feeds, so every line is read once. The line
+        in one pass for those asked for, so every line is read once. The line
         tables are independent jobs; building and analysing their plans is
         driver work, so they run from a thread pool, which overlaps the
         driver's share and lets the executors work on several together.
         """
         todo = list({f.name: f for f in feeds if f.name not in self._flat}.values())
-        if self._stage_root is not None and self._flat_source is None:
-            tables = sorted({f.line_table for f in todo} - self._staged_tables)
-            if len(tables) > 1:
-                workers = max(1, min(len(tables), self.spark.sparkContext.defaultParallelism, 8))
-                with ThreadPoolExecutor(max_workers=workers) as pool:
-                    list(pool.map(self._stage_line_table, tables))
+        if todo and self._stage_root is not None and self._flat_source is None:
+            groups = [[f for f in todo if f.line_table == t] for t in sorted({f.line_table for f in todo})]
+            workers = max(1, min(len(groups), self.spark.sparkContext.defaultParallelism, 8))
+            with ThreadPoolExecutor(max_workers=workers) as pool:
+                list(pool.map(self._stage, groups))
         for f in todo:
             self.flat(f)
 
@@ -151,32 +149,32 @@ class Load:
         if self._flat_source is not None:
             return self._flat_source(feed)
         if self._stage_root is not None:
-            path, schema = self._stage_line_table(feed.line_table)
+            self._stage([feed])
+            path, schema = self._staged[feed.name]
             return self.spark.read.schema(schema).parquet(path).filter(F.col("feed") == feed.name)
         lines = self._lines(feed.line_table)
         lines = lines.filter(is_feed_file(F.col("source_file"), feed))
         return flatten_feeds(lines, [feed])
 
-    def _stage_line_table(self, line_table: str) -> tuple[str, T.StructType]:
-        """Flatten all feeds of a line table in one pass and write them once,
+    def _stage(self, feeds: list[Feed]) -> None:
+        """Flatten feeds of one line table in one pass and write them once,
         partitioned by feed; reading back cuts the lineage, so every job over
         them plans a Parquet scan with partition pruning instead of the whole
-        validation expression."""
-        path = f"{self._stage_root}/{line_table}"
+        validation expression. Feeds that are staged already are left alone."""
+        line_table = feeds[0].line_table
         with self._lock:
             lock = self._table_locks.setdefault(line_table, threading.Lock())
         with lock:
-            if line_table not in self._staged_tables:
-                feeds = [f for f in FEEDS if f.line_table == line_table]
+            feeds = [f for f in feeds if f.name not in self._staged]
+            if feeds:
                 lines = self._lines(line_table)
                 # At most one name per feed; reads only the column of file names.
                 names = {r[0] for r in lines.select(feed_of(F.col("source_file"))).distinct().collect()}
                 flat = flatten_feeds(lines, feeds, names)
+                path = f"{self._stage_root}/{line_table}-{feeds[0].name}"
                 flat.write.mode("overwrite").partitionBy("feed").parquet(path)
-                # Kept so that a line table without lines reads back empty.
-                self._staged_schemas[line_table] = flat.schema
-                self._staged_tables.add(line_table)
-        return path, self._staged_schemas[line_table]
+                # The schema is kept so that a feed without lines reads back empty.
+                self._staged |= {f.name: (path, flat.schema) for f in feeds}
 
     def flat_table(self, line_table: str) -> DataFrame:
         """Every line of a line table's feeds: ``source_file, line_number, feed,
