@@ -165,10 +165,23 @@ def _with_largest(own: DataFrame, partners: int = 0) -> DataFrame:
 
 
 def _few_partners(own: DataFrame, partners: int) -> DataFrame:
-    """(a, b): sets with much held shingles, and the few of each shingle's largest group that come up most often."""
-    met = _with_largest(own, partners).filter(F.col("holders") > CROWD).select(F.col("place").alias("a"), F.explode("partners").alias("b"))
-    best = met.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False).alias("best"))
-    return best.select("a", F.explode(F.slice("best.b", 1, partners)).alias("b"))
+    """(a, b): sets with much held shingles, and the few of each shingle's largest group that come up most often.
+
+    A set's candidates are counted where they are gathered, so that a large group
+    gives no row for every shingle and candidate.
+    """
+
+    def choose(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            best = []
+            for met in table.column(1):
+                places, times = np.unique(met.values.flatten().to_numpy(), return_counts=True)
+                best.append(places[np.lexsort((places, times))[::-1][:partners]])
+            a = np.repeat(table.column(0).to_numpy(), [len(b) for b in best])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(np.concatenate([np.empty(0, np.int64), *best]), pa.int64())], ["a", "b"])
+
+    met = _with_largest(own, partners).filter(F.col("holders") > CROWD)
+    return met.groupBy(F.col("place").alias("a")).agg(F.collect_list("partners").alias("met")).mapInArrow(choose, "a long, b long")
 
 
 def _between_groups(own: DataFrame, percent: int) -> DataFrame:

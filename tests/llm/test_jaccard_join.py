@@ -51,6 +51,16 @@ def test_near_copies_of_which_half_are_linked(frame, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(texts)).collect()} == _components(texts)
 
 
+def test_few_partners_are_chosen_without_a_row_for_each_candidate(spark, monkeypatch):
+    """Of the largest group, those that come up for most shingles are partners."""
+    monkeypatch.setattr(jaccard_join, "CROWD", 5)
+    own = spark.createDataFrame([(s, p, 0 if p < 20 else p) for s in range(6) for p in (*range(20), 50, 51)], "shingle long, place long, group long")
+    found = jaccard_join._few_partners(own, 3)
+    pairs = {(r.a, r.b) for r in found.collect()}
+    assert {a for a, _ in pairs} == {50, 51} and all(b < 20 for _, b in pairs) and len(pairs) in (2, 4, 6)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_missing_and_repeated_rows(frame):
     docs = frame([(None, "lonely words here now"), (3, ""), (3, "a b c d"), (3, "a b c d"), (2, None), (5, "a b c d"), (1, "x y z")])
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_documents(docs).collect())
