@@ -20,6 +20,17 @@ def test_nullify_orphans_each_column_alone(spark):
     assert sorted(tuple(r) for r in again.collect()) == rows
 
 
+def test_links_of_a_table_share_one_broadcast(spark):
+    """An id that one column misses may be known to the parent of another."""
+    child = spark.createDataFrame([("a", "x", "y"), ("b", "y", "x"), ("c", "x", "x")], "id string, patient_id string, encounter_id string")
+    patients, encounters = spark.createDataFrame([("x",)], "id string"), spark.createDataFrame([("y",)], "id string")
+    out = integrity.nullify_orphans(child, {"patient_id": patients, "encounter_id": encounters})
+    assert sorted_rows(out) == [("a", "x", "y"), ("b", None, None), ("c", "x", None)]
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin") == 2 and final.count("- BroadcastExchange") == 1
+
+
 def test_hot_dangling_id_is_spread_when_ids_are_shuffled(spark):
     """Above the broadcast limit, the rows of one dangling id and those without a link meet in many parts."""
     rows = [(f"c{i}", ["gone", None, "p1"][i % 3]) for i in range(3000)]
