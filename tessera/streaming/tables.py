@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.flatten import CHILD_LINKS
+from tessera.operators.integrity import misses, missing_by_id, missing_keys
 from tessera.plans.schema import TABLE_BY_NAME, TABLES, Table
 from tessera.sources.files import file_system, read_text, write_text
 from tessera.sources.lines import FEED_BY_NAME
@@ -83,16 +84,16 @@ def _with_waiting(rows: DataFrame, links: dict[str, str], ids: Callable[[str], D
 
     Only distinct ids are compared with the parents'. Rows without a link cannot
     wait, and a much used id that does is no burden where the few ids that wait
-    are broadcast, which Spark decides by their size.
+    are broadcast, which Spark decides by their size; the links of a table share them.
     """
-    flags = []
-    for i, (column, parent) in enumerate(links.items()):
-        wanted = rows.select(F.col(column).alias(f"_id{i}")).filter(F.col(f"_id{i}").isNotNull()).distinct()
-        known = ids(parent).select(F.col("id").alias(f"_id{i}"))
-        rows = rows.join(wanted.join(known, f"_id{i}", "left_anti"), F.col(column) == F.col(f"_id{i}"), "left")
-        flags.append(F.when(F.col(f"_id{i}").isNotNull(), column))
-    waiting = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
-    return rows.withColumn(WAITING, waiting).drop(*(f"_id{i}" for i in range(len(links))))
+    if not links:
+        return rows.withColumn(WAITING, F.array().cast("array<string>"))
+    columns, flags = rows.columns, [f"_waits{i}" for i in range(len(links))]
+    missing = missing_by_id({c: missing_keys(rows, c, ids(parent)) for c, parent in links.items()})
+    for i, column in enumerate(links):
+        rows = rows.join(missing, F.col(column) == F.col("_missing"), "left").select(
+            *columns, *flags[:i], F.when(misses(column), column).alias(flags[i]))
+    return rows.select(*columns, F.array_compact(F.array(*flags)).alias(WAITING))
 
 
 def add_batch(spark: SparkSession, output: str, batch: int, feeds: Iterable[str], staged: Callable[[str], DataFrame]) -> None:

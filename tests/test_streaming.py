@@ -8,7 +8,7 @@ from tessera import jobs
 from tessera.plans.schema import TABLE_NAMES
 from tessera.plans.warehouse import Load
 from tessera.sources.lines import read_line_tables
-from tessera.streaming import exports
+from tessera.streaming import exports, tables
 from tessera.streaming.tables import current_counts, current_table, last_state
 
 
@@ -67,3 +67,12 @@ def test_a_batch_that_is_run_again_changes_nothing(spark, tmp_path):
     assert last_state(spark, out)[0] == 1
     assert [tuple(r)[:2] for r in current_table(spark, out, "condition").collect()] == [("c1", "p1")]
     assert current_table(spark, out, "patient").count() == 1
+
+
+def test_waiting_links_of_a_table_share_one_broadcast(spark):
+    rows = spark.createDataFrame([("a", "x", "y"), ("b", "y", "x"), ("c", None, "y")], "id string, patient_id string, encounter_id string")
+    ids = {"patient": spark.createDataFrame([("x",)], "id string"), "encounter": spark.createDataFrame([("y",)], "id string")}
+    out = tables._with_waiting(rows, {"patient_id": "patient", "encounter_id": "encounter"}, ids.get)
+    assert {r.id: r[tables.WAITING] for r in out.collect()} == {"a": [], "b": ["patient_id", "encounter_id"], "c": []}
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("- BroadcastExchange") <= 1
