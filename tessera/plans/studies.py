@@ -91,8 +91,9 @@ def patient_timeline(load: Load) -> DataFrame:
 def icu_first_day_measurements(load: Load) -> DataFrame:
     """Per ICU stay, item and unit: the numeric values charted in the stay's first 24 hours.
 
-    Stays and charted values meet by patient and calendar day. Several rows of
-    one stay are gathered first, so a value counts once for it.
+    Stays and charted values meet by patient and calendar day, in a merge join, so
+    that the stays do not pass through the driver. Several rows of one stay are
+    gathered first, so a value counts once for it.
     """
     load.prepare_tables(["encounter_icu", "observation_chartevents"])
     day = F.expr("INTERVAL 24 HOURS")
@@ -109,7 +110,7 @@ def icu_first_day_measurements(load: Load) -> DataFrame:
     ).filter("at IS NOT NULL AND x IS NOT NULL").withColumn("day", F.floor(F.unix_seconds("at") / 86400))
     inside = F.exists("periods", lambda p: (F.col("at") >= p["start"]) & (F.col("at") < p["start"] + day)
                       & (p["end"].isNull() | (F.col("at") <= p["end"])))
-    return values.join(stays, ["patient_id", "day"]).filter(inside).groupBy(
+    return values.join(stays.hint("merge"), ["patient_id", "day"]).filter(inside).groupBy(
         "encounter_icu_id", "observation_code", "value_unit").agg(
         F.count(F.lit(1)).alias("measurements"),
         F.min("x").alias("min_value"),

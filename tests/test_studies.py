@@ -53,6 +53,14 @@ def test_first_day_counts_a_value_once_per_stay(spark):
         ("i2", "hr", "bpm", 1, 80.0, 80.0, 80.0)]
 
 
+def test_stays_are_not_broadcast_to_meet_charted_values(spark):
+    load = Tables(spark, encounter_icu=[{"id": "i1", "patient_id": "p", "start_date": "2020-01-01"}],
+                  observation_chartevents=[{"patient_id": "p", "effective_at": "2020-01-01", "value": "7"}])
+    measured = studies.icu_first_day_measurements(load)
+    assert sorted_rows(measured) == [("i1", None, None, 1, 7.0, 7.0, 7.0)]
+    assert "Broadcast" not in measured._jdf.queryExecution().executedPlan().toString()
+
+
 def test_readmissions_match_a_comparison_of_all_pairs(spark):
     def at(day):
         return f"2020-{1 + day // 28:02d}-{1 + day % 28:02d}"
