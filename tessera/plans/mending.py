@@ -41,7 +41,8 @@ def latest_rows(flat: DataFrame, table: str, children: list[str]) -> DataFrame:
 def judge(rows: DataFrame, table: Table, held: dict[str, DataFrame]) -> DataFrame:
     """Add ``reason``, the first rule that a row breaks, and clear its repairable links to rows that ``held`` lacks.
 
-    ``held`` gives the distinct ids of each parent table.
+    ``held`` gives the distinct ids of each parent table. They grow with the input
+    and meet the rows by merge joins, not through the driver.
     """
     others = [c for c in rows.columns if c not in table.column_names]
     broken, values = [], []
@@ -52,7 +53,8 @@ def judge(rows: DataFrame, table: Table, held: dict[str, DataFrame]) -> DataFram
         if c.required:
             broken.append(F.when(value.isNull(), f"{c.name}: null_required"))
         if c.references:
-            rows = rows.join(held[c.references].select(F.col("id").alias(f"_{c.name}")), value == F.col(f"_{c.name}"), "left")
+            ids = held[c.references].select(F.col("id").alias(f"_{c.name}"))
+            rows = rows.join(ids.hint("merge"), value == F.col(f"_{c.name}"), "left")
             lost = value.isNotNull() & F.col(f"_{c.name}").isNull()
             if c.policy == "strict":
                 broken.append(F.when(lost, f"{c.name}: missing_parent"))

@@ -1,8 +1,9 @@
 """A mended refresh publishes what holds together and counts the rest."""
 import json
 
-from tessera.plans.mending import mended_refresh
+from tessera.plans.mending import judge, mended_refresh
 from tessera.plans.refresh import read_published
+from tessera.plans.schema import TABLE_BY_NAME
 from tessera.plans.warehouse import line_reader
 from tessera.sources.lines import LINE_SCHEMA
 
@@ -39,3 +40,11 @@ def test_rows_left_out_are_counted_and_named(spark, tmp_path):
         ("organization", "o" * 65, "id: too_long"), ("location", "l2", "managing_organization_id: missing_parent"),
         ("patient", "p2", "gender: too_long"), ("encounter", "e2", "patient_id: missing_parent"),
         ("encounter_location", "e1", "location_id: missing_parent")}
+
+
+def test_parent_ids_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("l1", "a", "o1"), ("l2", "b", "gone")], "id string, name string, managing_organization_id string")
+    held = {"organization": spark.createDataFrame([("o1",)], "id string")}
+    judged = judge(rows, TABLE_BY_NAME["location"], held)
+    assert {(r.id, r.reason) for r in judged.collect()} == {("l1", None), ("l2", "managing_organization_id: missing_parent")}
+    assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
