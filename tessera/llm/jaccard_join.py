@@ -14,7 +14,9 @@ stronger test, and takes more work. This is used twice, both times without loss:
 Large groups of near copies would give all their pairs. So documents with much
 held shingles are first compared with a few others that share much of their
 prefix, drawn anew each time from the largest group so far. What is linked in this
-way is one group, and in the end only pairs between groups are looked at.
+way is one group, and in the end only pairs between groups are looked at. Near copies
+that are just not near enough stay apart; where they crowd, a short sketch of each set
+tells that two differ too much before they become a pair.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ SHINGLE_WORDS = 3
 MOST_MATCHES = 16
 CROWD = 32  # holders of a shingle from which on few of them are compared first
 PARTNERS = (1, 8)  # how many, time after time
+SKETCH_NUMBERS = 8  # of 64 bits each
 
 
 def shingles(text: bytes, length: int = SHINGLE_WORDS) -> np.ndarray:
@@ -67,6 +70,16 @@ def matches_to_ask(holders: np.ndarray, size: int, least: int) -> int:
     return int(k[np.argmin(k + others + size * (others / k))])
 
 
+def sketch(codes: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the set's shingles fall on them.
+
+    A shingle that only one of two sets has changes one bit, so their sketches
+    never differ in more bits than the sets do in shingles.
+    """
+    odd = np.bincount(codes.view(np.uint64) % np.uint64(64 * SKETCH_NUMBERS), minlength=64 * SKETCH_NUMBERS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _all_sets(docs: DataFrame, id_column: str, text_column: str, percent: int, words: int) -> DataFrame:
     """Per row: ``place`` (a number of its own), id, digest of its text, set size, digest of the set and the first test's prefix."""
 
@@ -112,10 +125,11 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> Dat
 
 
 def _prefixes(texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """The rows (shingle, place, size, held, level, asked) by which sets find each other.
+    """The rows (shingle, place, size, held, level, asked, sketch) by which sets find each other.
 
     ``held`` counts the set's shingles that others hold too, the most it can share;
     ``level`` is the number of matches from which on the shingle is in the prefix.
+    ``sketch`` is that of the held shingles, and empty where few hold the row's shingle.
     """
 
     def spread(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +141,7 @@ def _prefixes(texts: DataFrame, percent: int, words: int) -> DataFrame:
 
     def choose(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            parts = []
+            parts, sketches, lengths = [], [], [[0]]
             for place, size, shared in zip(table.column(0).to_pylist(), table.column(1).to_pylist(), table.column(2)):
                 holders, codes = (f.to_numpy(zero_copy_only=False) for f in shared.values.flatten())
                 order = np.lexsort((codes, holders))
@@ -137,13 +151,18 @@ def _prefixes(texts: DataFrame, percent: int, words: int) -> DataFrame:
                 n = len(codes) - least + asked
                 level = np.maximum(1, np.arange(1, n + 1) - (n - asked))
                 parts.append(np.stack([codes[order[:n]], np.full(n, place), np.full(n, size), np.full(n, len(codes)), level, np.full(n, asked)]))
+                crowded = holders[order[:n]] > CROWD
+                sketches.append(np.tile(sketch(codes), crowded.sum()))
+                lengths.append(SKETCH_NUMBERS * crowded)
             if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], ["shingle", "place", "size", "held", "level", "asked"])
+                drawn = pa.ListArray.from_arrays(np.cumsum(np.concatenate(lengths)).astype(np.int32), np.concatenate(sketches))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(parts, axis=1)), drawn],
+                                                 ["shingle", "place", "size", "held", "level", "asked", "sketch"])
 
     listed = texts.select("place", "text").mapInArrow(spread, "place long, size long, shingle long")
     own = _shared(listed).groupBy("place", "size").agg(F.collect_list(F.struct("holders", "shingle")).alias("shared"))
     able = own.filter(F.size("shared") >= least_overlap(F.col("size"), percent))
-    return able.mapInArrow(choose, "shingle long, place long, size long, held long, level long, asked long")
+    return able.mapInArrow(choose, "shingle long, place long, size long, held long, level long, asked long, sketch array<long>")
 
 
 def _with_groups(prefixes: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -187,11 +206,14 @@ def _few_partners(own: DataFrame, partners: int) -> DataFrame:
 def _between_groups(own: DataFrame, percent: int) -> DataFrame:
     """(a, b): sets of different groups that share enough of their prefixes.
 
-    Of each shingle's largest group, only pairs with the others are made.
+    Of each shingle's largest group, only pairs with the others are made, and none of
+    sets whose sketches differ in more bits than linked sets do in held shingles.
     """
+    differing = " + ".join(f"bit_count(get(a.sketch, {i}) ^ get(b.sketch, {i}))" for i in range(SKETCH_NUMBERS))
     met = _with_largest(own).drop("partners", "holders").alias("a").join(own.alias("b"), F.expr(
         f"a.shingle = b.shingle and a.group != b.group and (b.group = a.largest or a.place < b.place) "
-        f"and {100 + percent} * least(a.held, b.held) >= {percent} * (a.size + b.size) and greatest(a.level, b.level) <= least(a.asked, b.asked)"))
+        f"and {100 + percent} * least(a.held, b.held) >= {percent} * (a.size + b.size) and greatest(a.level, b.level) <= least(a.asked, b.asked) "
+        f"and {100 + percent} * (a.held + b.held - coalesce({differing}, 0)) >= {2 * percent} * (a.size + b.size)"))
     pairs = met.groupBy(F.least("a.place", "b.place").alias("a"), F.greatest("a.place", "b.place").alias("b"))
     return pairs.agg(F.count("*").alias("n"), F.min(F.least("a.asked", "b.asked")).alias("asked")).filter("n >= asked").select("a", "b")
 

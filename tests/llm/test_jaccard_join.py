@@ -61,6 +61,20 @@ def test_few_partners_are_chosen_without_a_row_for_each_candidate(spark, monkeyp
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_near_copies_that_are_not_linked_give_few_pairs(spark, monkeypatch):
+    """All differ from one text in three places, and so from each other in six, which is too much."""
+    monkeypatch.setattr(jaccard_join, "CROWD", 5)
+    rng = random.Random(11)
+    base = " ".join(f"w{i}" for i in range(200))
+    texts = [_varied(rng, base, 3) for _ in range(80)]
+    linked = {(a, b) for b, y in enumerate(texts) for a, x in enumerate(texts[:b])
+              if 100 * len(_shingles(x) & _shingles(y)) >= 90 * len(_shingles(x) | _shingles(y))}
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "place long, text binary")
+    prefixes = jaccard_join._with_groups(jaccard_join._prefixes(rows, 90, 3), None)
+    pairs = {(r.a, r.b) for r in jaccard_join._between_groups(prefixes, 90).collect()}
+    assert linked <= pairs and len(pairs) < len(linked) + 80
+
+
 def test_missing_and_repeated_rows(frame):
     docs = frame([(None, "lonely words here now"), (3, ""), (3, "a b c d"), (3, "a b c d"), (2, None), (5, "a b c d"), (1, "x y z")])
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_documents(docs).collect())
