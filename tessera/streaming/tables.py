@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.flatten import CHILD_LINKS
-from tessera.operators.integrity import misses, missing_by_id, missing_keys
+from tessera.operators.integrity import join_dealt, misses, missing_by_id, missing_keys
 from tessera.plans.schema import TABLE_BY_NAME, TABLES, Table
 from tessera.sources.files import file_system, read_text, write_text
 from tessera.sources.lines import FEED_BY_NAME
@@ -82,16 +82,16 @@ def current_counts(spark: SparkSession, output: str) -> DataFrame:
 def _with_waiting(rows: DataFrame, links: dict[str, str], ids: Callable[[str], DataFrame]) -> DataFrame:
     """Add the names of the link columns whose id is not known.
 
-    Only distinct ids are compared with the parents'. Rows without a link cannot
-    wait, and a much used id that does is no burden where the few ids that wait
-    are broadcast, which Spark decides by their size; the links of a table share them.
+    Only distinct ids are compared with the parents'. The rows then meet the ids
+    that wait by a shuffle, so that none of these pass through the driver, however
+    many there are; the links of a table share them.
     """
     if not links:
         return rows.withColumn(WAITING, F.array().cast("array<string>"))
     columns, flags = rows.columns, [f"_waits{i}" for i in range(len(links))]
     missing = missing_by_id({c: missing_keys(rows, c, ids(parent)) for c, parent in links.items()})
     for i, column in enumerate(links):
-        rows = rows.join(missing, F.col(column) == F.col("_missing"), "left").select(
+        rows = join_dealt(rows, column, missing).select(
             *columns, *flags[:i], F.when(misses(column), column).alias(flags[i]))
     return rows.select(*columns, F.array_compact(F.array(*flags)).alias(WAITING))
 

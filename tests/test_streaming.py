@@ -76,3 +76,10 @@ def test_waiting_links_of_a_table_share_one_broadcast(spark):
     assert {r.id: r[tables.WAITING] for r in out.collect()} == {"a": [], "b": ["patient_id", "encounter_id"], "c": []}
     final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("- BroadcastExchange") <= 1
+
+
+def test_waiting_ids_do_not_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", None)], "id string, patient_id string")
+    out = tables._with_waiting(rows, {"patient_id": "patient"}, {"patient": spark.createDataFrame([("x",)], "id string")}.get)
+    assert {r.id: r[tables.WAITING] for r in out.collect()} == {"a": [], "b": ["patient_id"], "c": []}
+    assert "BroadcastExchange" not in out._jdf.queryExecution().executedPlan().toString()
